@@ -3,8 +3,8 @@ strongly connected components.
 
 All three work on the collapsed edge list ``(group..., src, dst, w)``, whose
 size is bounded by the number of routes rather than the number of flights.
-Every round's state is checkpointed (``lineage.materialize``), so plans stay
-one round deep and a lost executor costs one round. Only counts reach the
+Loop state is checkpointed every few rounds (``lineage.materialize``), so
+plans stay a few rounds deep and a lost executor costs at most those rounds. Only counts reach the
 driver, to test convergence; the graph itself never does.
 
 With ``Graph.group_cols`` set, one run handles every group's graph at once
@@ -21,7 +21,8 @@ from skyroutes.operators.graph import Graph, weighted_edges
 from skyroutes.operators.lineage import materialize
 
 
-def pagerank(g: Graph, reset_probability: float = 0.15, iterations: int = 10) -> DataFrame:
+def pagerank(g: Graph, reset_probability: float = 0.15, iterations: int = 10,
+             checkpoint_interval: int = 5) -> DataFrame:
     """PageRank after a fixed number of synchronous rounds: ``group..., id, pagerank``.
 
     Every rank starts at 1.0. Each round sets
@@ -29,6 +30,7 @@ def pagerank(g: Graph, reset_probability: float = 0.15, iterations: int = 10) ->
     number of flights from u to v and ``out(u)`` all flights leaving u. Rank
     held by a vertex without departures is not passed on. After the last
     round the ranks of each graph are scaled to sum to its vertex count.
+    The ranks are checkpointed every ``checkpoint_interval`` rounds.
     """
     gc = list(g.group_cols)
     p = float(reset_probability)
@@ -39,12 +41,13 @@ def pagerank(g: Graph, reset_probability: float = 0.15, iterations: int = 10) ->
     vertices = materialize(g.vertices.select(*gc, "id"))
     zero = vertices.select(*gc, "id", F.lit(0.0).alias("c"))
     ranks = vertices.select(*gc, "id", F.lit(1.0).alias("rank"))
-    for _ in range(iterations):
+    for i in range(1, iterations + 1):
         sent = (transitions.join(ranks.withColumnRenamed("id", "src"), gc + ["src"])
                 .select(*gc, F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("c")))
-        ranks = materialize(
-            sent.unionByName(zero).groupBy(*gc, "id")
-            .agg((F.lit(p) + F.lit(1.0 - p) * F.sum("c")).alias("rank")))
+        ranks = (sent.unionByName(zero).groupBy(*gc, "id")
+                 .agg((F.lit(p) + F.lit(1.0 - p) * F.sum("c")).alias("rank")))
+        if i % checkpoint_interval == 0 or i == iterations:
+            ranks = materialize(ranks)
     if gc:
         totals = ranks.groupBy(*gc).agg(F.sum("rank").alias("_total"), F.count(F.lit(1)).alias("_n"))
         return ranks.join(totals, gc).select(
@@ -54,7 +57,7 @@ def pagerank(g: Graph, reset_probability: float = 0.15, iterations: int = 10) ->
     return ranks.select("id", (F.col("rank") * F.lit(factor)).alias("pagerank"))
 
 
-def label_propagation(g: Graph, rounds: int = 5) -> DataFrame:
+def label_propagation(g: Graph, rounds: int = 5, checkpoint_interval: int = 5) -> DataFrame:
     """Communities by synchronous label voting: ``group..., id, label``.
 
     Labels start as the vertex ids. In each round every flight gives each of
@@ -62,6 +65,7 @@ def label_propagation(g: Graph, rounds: int = 5) -> DataFrame:
     ignoring direction (a self-loop gives its vertex two votes for its own
     label). The label with most votes wins, ties to the smallest label. The
     labels need not converge, so the round count is part of the result.
+    The labels are checkpointed every ``checkpoint_interval`` rounds.
     """
     gc = list(g.group_cols)
     w = weighted_edges(g)
@@ -71,20 +75,24 @@ def label_propagation(g: Graph, rounds: int = 5) -> DataFrame:
         .unionByName(w.select(*gc, F.col("src").alias("receiver"), F.col("dst").alias("sender"), "w"))
         .groupBy(*gc, "receiver", "sender").agg(F.sum("w").alias("w")))
     labels = materialize(g.vertices.select(*gc, "id", F.col("id").alias("label")))
-    for _ in range(rounds):
+    for i in range(1, rounds + 1):
         tally = (votes_in.join(labels.select(*gc, F.col("id").alias("sender"), "label"), gc + ["sender"])
                  .groupBy(*gc, "receiver", "label").agg(F.sum("w").alias("votes")))
         best = (tally.groupBy(*gc, F.col("receiver").alias("id"))
                 .agg(F.min(F.struct((-F.col("votes")).alias("nv"), F.col("label").alias("l")))
                      .getField("l").alias("new_label")))
-        labels = materialize(
-            labels.join(best, gc + ["id"], "left")
-            .select(*gc, "id", F.coalesce(F.col("new_label"), F.col("label")).alias("label")))
+        labels = (labels.join(best, gc + ["id"], "left")
+                  .select(*gc, "id", F.coalesce(F.col("new_label"), F.col("label")).alias("label")))
+        if i % checkpoint_interval == 0 or i == rounds:
+            labels = materialize(labels)
     return labels
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
+def _restrict(edges: DataFrame, vertices: DataFrame, gc: list[str]) -> DataFrame:
+    """Edges whose both ends are still in ``vertices``."""
+    vs = vertices.select(*gc, F.col("id").alias("src"))
+    vd = vertices.select(*gc, F.col("id").alias("dst"))
+    return edges.join(vs, gc + ["src"], "left_semi").join(vd, gc + ["dst"], "left_semi")
 
 
 def strongly_connected_components(g: Graph, max_iter: int | None = None) -> DataFrame:
@@ -100,6 +108,9 @@ def strongly_connected_components(g: Graph, max_iter: int | None = None) -> Data
     ``k`` outer rounds, of which only the first ``k - 1`` colour, and leaves
     every vertex not yet assigned as its own component, which is how the
     capped GraphX implementation behaves.
+
+    Each step of the inner loops is one checkpointed frame that carries a
+    "changed" flag, so a step costs one job plus an emptiness probe.
     """
     gc = list(g.group_cols)
     key = gc + ["id"]
@@ -109,64 +120,58 @@ def strongly_connected_components(g: Graph, max_iter: int | None = None) -> Data
         edges = edges.where(F.col("src") != F.col("dst"))
     edges = materialize(edges)
     remaining = materialize(g.vertices.select(*key))
-    n_remaining = _count(remaining)
+    n_remaining = remaining.count()
     found: list[DataFrame] = []
 
-    def restrict(e: DataFrame, v: DataFrame) -> DataFrame:
-        vs = v.select(*gc, F.col("id").alias("src"))
-        vd = v.select(*gc, F.col("id").alias("dst"))
-        return materialize(e.join(vs, gc + ["src"], "left_semi").join(vd, gc + ["dst"], "left_semi"))
-
     rounds = 0
     while n_remaining > 0 and (max_iter is None or rounds < max_iter):
         rounds += 1
         # Trim to a fixpoint.
+        trimmed = False
         while n_remaining > 0:
-            keep = (remaining
-                    .join(edges.select(*gc, F.col("src").alias("id")), key, "left_semi")
-                    .join(edges.select(*gc, F.col("dst").alias("id")), key, "left_semi"))
-            keep = materialize(keep)
-            n_keep = _count(keep)
+            keep = materialize(remaining
+                               .join(edges.select(*gc, F.col("src").alias("id")), key, "left_semi")
+                               .join(edges.select(*gc, F.col("dst").alias("id")), key, "left_semi"))
+            n_keep = keep.count()
             if n_keep == n_remaining:
                 break
-            found.append(materialize(remaining.join(keep, key, "left_anti")
-                                     .select(*key, F.col("id").alias("component"))))
-            remaining, n_remaining = keep, n_keep
-            edges = restrict(edges, remaining)
+            found.append(remaining.join(keep, key, "left_anti").select(*key, F.col("id").alias("component")))
+            remaining, n_remaining, trimmed = keep, n_keep, True
+            edges = _restrict(edges, remaining, gc)
+        if trimmed:
+            edges = materialize(edges)
         if n_remaining == 0 or (max_iter is not None and rounds >= max_iter):
             break
         # Colour: the smallest id that reaches each vertex.
-        colour = remaining.select(*key, F.col("id").alias("colour"))
-        changed = colour
+        colour = remaining.select(*key, F.col("id").alias("colour"), F.lit(True).alias("changed"))
         while True:
-            offers = (edges.join(changed.select(*gc, F.col("id").alias("src"), F.col("colour").alias("offer")),
-                                 gc + ["src"])
+            offers = (edges.join(colour.where("changed").select(*gc, F.col("id").alias("src"),
+                                                                F.col("colour").alias("offer")), gc + ["src"])
                       .groupBy(*gc, F.col("dst").alias("id")).agg(F.min("offer").alias("offer")))
-            changed = materialize(offers.join(colour, key).where(F.col("offer") < F.col("colour"))
-                                  .select(*key, F.col("offer").alias("colour")))
-            if _count(changed) == 0:
-                break
             colour = materialize(
-                colour.join(changed.withColumnRenamed("colour", "newer"), key, "left")
-                .select(*key, F.coalesce(F.col("newer"), F.col("colour")).alias("colour")))
+                colour.join(offers, key, "left")
+                .select(*key, F.least(F.col("colour"), F.coalesce(F.col("offer"), F.col("colour"))).alias("colour"),
+                        F.coalesce(F.col("offer") < F.col("colour"), F.lit(False)).alias("changed")))
+            if colour.where("changed").isEmpty():
+                break
+        colour = colour.drop("changed")
         # Walk backwards from each root within its colour.
-        members = materialize(colour.where(F.col("id") == F.col("colour")))
-        frontier = members
+        members = materialize(colour.where(F.col("id") == F.col("colour")).withColumn("fresh", F.lit(True)))
         while True:
-            reached = (edges.join(frontier.select(*gc, F.col("id").alias("dst"), F.col("colour").alias("c")),
-                                  gc + ["dst"])
+            reached = (edges.join(members.where("fresh").select(*gc, F.col("id").alias("dst"),
+                                                                F.col("colour").alias("c")), gc + ["dst"])
                        .select(*gc, F.col("src").alias("id"), "c")
                        .join(colour, key).where(F.col("colour") == F.col("c"))
                        .select(*key, "colour").distinct()
                        .join(members, key, "left_anti"))
-            frontier = materialize(reached)
-            if _count(frontier) == 0:
+            members = materialize(members.withColumn("fresh", F.lit(False))
+                                  .unionByName(reached.withColumn("fresh", F.lit(True))))
+            if members.where("fresh").isEmpty():
                 break
-            members = materialize(members.unionByName(frontier))
         found.append(members.select(*key, F.col("colour").alias("component")))
         remaining = materialize(remaining.join(members, key, "left_anti"))
-        n_remaining = _count(remaining)
-        edges = restrict(edges, remaining)
+        n_remaining = remaining.count()
+        edges = materialize(_restrict(edges, remaining, gc))
     found.append(remaining.select(*key, F.col("id").alias("component")))
     result = found[0]
     for part in found[1:]:
