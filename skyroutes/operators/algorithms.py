@@ -74,18 +74,21 @@ def label_propagation(g: Graph, rounds: int = 5, checkpoint_interval: int = 5) -
         w.select(*gc, F.col("dst").alias("receiver"), F.col("src").alias("sender"), "w")
         .unionByName(w.select(*gc, F.col("src").alias("receiver"), F.col("dst").alias("sender"), "w"))
         .groupBy(*gc, "receiver", "sender").agg(F.sum("w").alias("w")))
-    labels = materialize(g.vertices.select(*gc, "id", F.col("id").alias("label")))
+    # Every vertex with an edge receives votes in every round, so each round's
+    # labels come from its votes alone and the previous labels are read once
+    # per round; vertices without edges keep their own id.
+    labels = votes_in.select(*gc, F.col("receiver").alias("id")).distinct() \
+        .select(*gc, "id", F.col("id").alias("label"))
     for i in range(1, rounds + 1):
         tally = (votes_in.join(labels.select(*gc, F.col("id").alias("sender"), "label"), gc + ["sender"])
                  .groupBy(*gc, "receiver", "label").agg(F.sum("w").alias("votes")))
-        best = (tally.groupBy(*gc, F.col("receiver").alias("id"))
-                .agg(F.min(F.struct((-F.col("votes")).alias("nv"), F.col("label").alias("l")))
-                     .getField("l").alias("new_label")))
-        labels = (labels.join(best, gc + ["id"], "left")
-                  .select(*gc, "id", F.coalesce(F.col("new_label"), F.col("label")).alias("label")))
+        labels = (tally.groupBy(*gc, F.col("receiver").alias("id"))
+                  .agg(F.min(F.struct((-F.col("votes")).alias("nv"), F.col("label").alias("l")))
+                       .getField("l").alias("label")))
         if i % checkpoint_interval == 0 or i == rounds:
             labels = materialize(labels)
-    return labels
+    isolated = g.vertices.select(*gc, "id").join(labels.select(*gc, "id"), gc + ["id"], "left_anti")
+    return labels.unionByName(isolated.select(*gc, "id", F.col("id").alias("label")))
 
 
 def _restrict(edges: DataFrame, vertices: DataFrame, gc: list[str]) -> DataFrame:
