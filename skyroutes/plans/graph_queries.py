@@ -274,5 +274,5 @@ def temporal_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TEMPORAL_TRIANGLES_SQL = TRIANGLE_LEGS_CTE + """
 SELECT a, b, c, ab_date, bc_date, ca_date, ab_distance, bc_distance, ca_distance
-FROM matches, range(copies)
+FROM (SELECT *, unnest(range(copies)) AS copy_no FROM matches)
 """
