@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyroutes.operators import algorithms, approx, graph, text, triangles
+from skyroutes.operators import algorithms, approx, graph, text, traffic, triangles
 from skyroutes.plans.tables import book_lines, flights
 
 NODES = ["A", "B", "C", "D", "E", "F"]
@@ -162,3 +162,17 @@ def test_vocabulary_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert math.isclose(got[k], n, rel_tol=0.05), (k, got[k], n)
+
+
+def test_counts_add_up_on_the_flight_table(spark, sf001):
+    df = flights(spark, sf001)
+    n = df.count()
+    assert traffic.monthly_progression(df).agg(F.sum("flights")).first()[0] == 2 * n
+    assert traffic.flights_by_month(df).agg(F.sum("flights")).first()[0] == n
+    assert traffic.airport_monthly_traffic(df).agg(F.sum("movements")).first()[0] == 2 * n
+    g = graph.build_graph(df)
+    edges = graph.edge_count(g).first().n
+    assert graph.in_degrees(g).agg(F.sum("in_degree")).first()[0] == edges
+    assert graph.out_degrees(g).agg(F.sum("out_degree")).first()[0] == edges
+    ranks = algorithms.pagerank(g).agg(F.sum("pagerank"), F.count(F.lit(1))).first()
+    assert ranks[0] == pytest.approx(ranks[1])
