@@ -87,8 +87,9 @@ def airport_graph_report(flights: DataFrame, long_flight_miles: int = 500,
     ``long_flight_miles``) and ``temporal_triangles`` (match count).
     """
     c = F.col
+    # Each section is its own column-pruned scan; the iterative sections
+    # checkpoint their collapsed state, so nothing here is cached.
     g = graph.build_graph(flights)
-    g = graph.Graph(g.vertices.cache(), g.edges.cache())
     parts = [
         _report(graph.vertex_count(g), "airport_count", value=c("n")),
         _report(graph.edge_count(g), "flight_count", value=c("n")),
