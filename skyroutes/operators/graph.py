@@ -5,7 +5,9 @@ Distance, flight_date)``, one edge per flight. It is a directed multigraph:
 parallel flights and self-loops are kept. Optional ``group_cols`` (for
 example ``year`` and ``month``) make one value hold many independent graphs,
 one per group, so per-period analytics run as one distributed job instead of
-a driver loop over periods.
+a driver loop over periods. An optional ``weight`` column lets one edge row
+stand for several identical flights (see ``collapse``); every count then
+sums the weight.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyroutes.functions.columns import flight_date
+from skyroutes.operators.lineage import materialize
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,12 @@ class Graph:
     vertices: DataFrame
     edges: DataFrame
     group_cols: tuple[str, ...] = field(default=())
+    weight: str | None = None
+
+
+def flights_of(g: Graph) -> Column:
+    """The number of flights an edge row stands for."""
+    return F.col(g.weight).cast("bigint") if g.weight else F.lit(1).cast("bigint")
 
 
 def flight_edges(df: DataFrame, origin: str = "Origin", dest: str = "Dest", distance: str = "Distance",
@@ -61,13 +70,26 @@ def build_graph(df: DataFrame, group_cols: tuple[str, ...] = (), **kw) -> Graph:
     return Graph(graph_vertices(edges, tuple(group_cols)), edges, tuple(group_cols))
 
 
+def collapse(g: Graph, keep: tuple[str, ...] = ("date", "Distance"), weight: str = "flights") -> Graph:
+    """The same graph with identical edges merged into one row carrying their flight count.
+
+    Rows are grouped by ``group..., src, dst`` and ``keep``; the result has a
+    weight column and is checkpointed, so a report that asks many questions
+    of one graph scans the flights once. Its size is bounded by routes x
+    days x distinct distances, not by the flight count.
+    """
+    edges = materialize(g.edges.groupBy(*g.group_cols, "src", "dst", *keep)
+                        .agg(F.sum(flights_of(g)).alias(weight)))
+    return Graph(materialize(graph_vertices(edges, g.group_cols)), edges, g.group_cols, weight)
+
+
 def weighted_edges(g: Graph) -> DataFrame:
     """Parallel edges collapsed to ``(group..., src, dst, w)`` with ``w`` the flight count.
 
     This is the input of every iterative algorithm: its size is bounded by the
     number of routes, not by the number of flights.
     """
-    return g.edges.groupBy(*g.group_cols, "src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    return g.edges.groupBy(*g.group_cols, "src", "dst").agg(F.sum(flights_of(g)).alias("w"))
 
 
 def vertex_count(g: Graph) -> DataFrame:
@@ -77,26 +99,27 @@ def vertex_count(g: Graph) -> DataFrame:
 
 def edge_count(g: Graph) -> DataFrame:
     """One row, ``n``: the number of flights, parallel edges and self-loops included."""
-    return g.edges.agg(F.count(F.lit(1)).alias("n"))
+    return g.edges.agg(F.coalesce(F.sum(flights_of(g)), F.lit(0).cast("bigint")).alias("n"))
 
 
 def in_degrees(g: Graph, sort: bool = False) -> DataFrame:
     """``id, in_degree`` for every vertex with at least one arrival."""
-    out = g.edges.groupBy(*g.group_cols, F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    out = g.edges.groupBy(*g.group_cols, F.col("dst").alias("id")).agg(F.sum(flights_of(g)).alias("in_degree"))
     return out.orderBy(F.desc("in_degree"), "id") if sort else out
 
 
 def out_degrees(g: Graph, sort: bool = False) -> DataFrame:
     """``id, out_degree`` for every vertex with at least one departure."""
-    out = g.edges.groupBy(*g.group_cols, F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
+    out = g.edges.groupBy(*g.group_cols, F.col("src").alias("id")).agg(F.sum(flights_of(g)).alias("out_degree"))
     return out.orderBy(F.desc("out_degree"), "id") if sort else out
 
 
 def _degrees(g: Graph) -> DataFrame:
     """``id, in_degree, out_degree`` in one aggregation over both ends of every edge."""
+    w, zero = flights_of(g), F.lit(0).cast("bigint")
     ends = g.edges.select(*g.group_cols, F.explode(F.array(
-        F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
-        F.struct(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")))).alias("_e"))
+        F.struct(F.col("src").alias("id"), zero.alias("i"), w.alias("o")),
+        F.struct(F.col("dst").alias("id"), w.alias("i"), zero.alias("o")))).alias("_e"))
     return (ends.groupBy(*g.group_cols, F.col("_e.id").alias("id"))
             .agg(F.sum("_e.i").cast("bigint").alias("in_degree"), F.sum("_e.o").cast("bigint").alias("out_degree")))
 

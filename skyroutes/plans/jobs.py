@@ -87,9 +87,9 @@ def airport_graph_report(flights: DataFrame, long_flight_miles: int = 500,
     ``long_flight_miles``) and ``temporal_triangles`` (match count).
     """
     c = F.col
-    # Each section is its own column-pruned scan; the iterative sections
-    # checkpoint their collapsed state, so nothing here is cached.
-    g = graph.build_graph(flights)
+    # One scan of the flights: identical edges (same route, day and distance)
+    # collapse into one weighted, checkpointed row, and every section reads that.
+    g = graph.collapse(graph.build_graph(flights))
     parts = [
         _report(graph.vertex_count(g), "airport_count", value=c("n")),
         _report(graph.edge_count(g), "flight_count", value=c("n")),
@@ -100,7 +100,8 @@ def airport_graph_report(flights: DataFrame, long_flight_miles: int = 500,
         _report(algorithms.label_propagation(g), "label", airport=c("id"), label=c("label")),
         _report(algorithms.strongly_connected_components(g, scc_max_iter), "component",
                 airport=c("id"), label=c("component")),
-        _report(graph.filter_edges(g, lambda d: d > long_flight_miles).agg(F.count(F.lit(1)).alias("n")),
+        _report(graph.filter_edges(g, lambda d: d > long_flight_miles)
+                .agg(F.coalesce(F.sum(graph.flights_of(g)), F.lit(0)).alias("n")),
                 "long_flights", value=c("n")),
         _report(triangles.temporal_triangle_counts(g).agg(F.sum("triangles").alias("n")),
                 "temporal_triangles", value=F.coalesce(c("n"), F.lit(0))),

@@ -225,3 +225,17 @@ def test_text_statistics_per_book(spark):
     df = spark.createDataFrame([(1, "pos POS, x"), (1, ""), (2, "pos")], "book_id long, line string")
     got = rows(text.text_statistics(df, "pos"), "book_id", "lines", "tokens", "word_hits")
     assert got == [(1, 2, 4, 2), (2, 1, 1, 1)]
+
+
+def test_collapsed_graph_gives_the_same_answers(g):
+    # Every flight delivered twice, so collapsing merges pairs of rows.
+    g = graph.Graph(g.vertices, g.edges.unionByName(g.edges))
+    c = graph.collapse(g)
+    assert c.edges.count() == 17 and g.edges.count() == 34
+    for op in (graph.vertex_count, graph.edge_count, graph.in_degrees, graph.out_degrees, graph.degree_ratio,
+               graph.total_degrees, graph.source_sink_vertices, algorithms.pagerank, algorithms.label_propagation,
+               algorithms.strongly_connected_components, triangles.temporal_triangle_counts):
+        a = sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in op(g).collect())
+        b = sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in op(c).collect())
+        assert a == b, op.__name__
+    assert triangles.temporal_triangles(c).count() == 21 * 8
