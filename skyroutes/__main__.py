@@ -38,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--checkpoint", required=True, help="folder for the query's state")
         s.add_argument("--trigger", default="1 minute", help="processing-time trigger")
         s.add_argument("--available-now", action="store_true")
+        s.add_argument("--state-partitions", type=int, default=None,
+                       help="state partitions, fixed when the query first starts")
     return p
 
 
@@ -57,13 +59,13 @@ def main(argv: list[str] | None = None) -> None:
         trigger = None if args.available_now else args.trigger
         if args.job == "stream-flights-by-month":
             queries = [flight_streams.start_flights_by_month(source, args.output, args.checkpoint,
-                                                             args.available_now, trigger)]
+                                                             args.available_now, trigger, args.state_partitions)]
         elif args.job == "stream-daily-traffic":
             queries = flight_streams.start_daily_airport_traffic(source, args.output, args.checkpoint,
-                                                                 args.available_now, trigger)
+                                                                 args.available_now, trigger, args.state_partitions)
         else:
             queries = [word_streams.start_word_counts(source, args.output, args.checkpoint,
-                                                      args.available_now, trigger)]
+                                                      args.available_now, trigger, args.state_partitions)]
         for q in queries:
             q.awaitTermination()
 

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyroutes.functions.columns import flight_date
 from skyroutes.streaming.sinks import ChangelogSink, latest
+from skyroutes.streaming.state import state_partitions as partitions_of_state
 
 # A record is on time until this long after the end of its flight day.
 ALLOWED_LATENESS_DAYS = 7
@@ -51,13 +52,19 @@ def flights_by_year_month_updates(flights: DataFrame) -> DataFrame:
 
 
 def start_flights_by_month(flights: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                           processing_time: str | None = None) -> StreamingQuery:
-    """Start the running year-month count; changed counts go to ``output`` after each batch."""
+                           processing_time: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Start the running year-month count; changed counts go to ``output`` after each batch.
+
+    ``state_partitions`` fixes the number of state partitions when the query
+    starts for the first time (default: the session's shuffle partitions).
+    """
     writer = (flights_by_year_month_updates(flights).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(ChangelogSink(output)))
-    return _trigger(writer, available_now, processing_time).start()
+    with partitions_of_state(flights.sparkSession, state_partitions):
+        return _trigger(writer, available_now, processing_time).start()
 
 
 def flights_by_month_result(spark: SparkSession, output: str) -> DataFrame:
@@ -100,12 +107,14 @@ def late_records(flights: DataFrame, origin: str = "Origin") -> DataFrame:
 
 
 def start_daily_airport_traffic(flights: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                                processing_time: str | None = None) -> list[StreamingQuery]:
+                                processing_time: str | None = None,
+                                state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the daily departure count and its late-record side output.
 
     ``output/final`` receives each (airport, day) row once it is final;
     ``output/late`` receives the late records. Each query keeps its own
-    checkpoint under ``checkpoint``.
+    checkpoint under ``checkpoint``; ``state_partitions`` as in
+    ``start_flights_by_month``.
     """
     counts = (daily_departures(flights).writeStream
               .outputMode("append").format("parquet")
@@ -115,8 +124,9 @@ def start_daily_airport_traffic(flights: DataFrame, output: str, checkpoint: str
             .outputMode("append").format("parquet")
             .option("path", os.path.join(output, "late"))
             .option("checkpointLocation", os.path.join(checkpoint, "late")))
-    return [_trigger(counts, available_now, processing_time).start(),
-            _trigger(late, available_now, processing_time).start()]
+    with partitions_of_state(flights.sparkSession, state_partitions):
+        return [_trigger(counts, available_now, processing_time).start(),
+                _trigger(late, available_now, processing_time).start()]
 
 
 def daily_airport_traffic_result(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
