@@ -221,8 +221,8 @@ GROUP BY v.id
 
 
 def strong_components_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strongly connected components stopped after five rounds, the capped behaviour of the
-    original airport job: vertices not resolved by then stay their own component."""
+    """Strongly connected components stopped after five outer rounds, as a capped GraphX run does:
+    vertices not resolved by then stay their own component."""
     return algorithms.strongly_connected_components(airport_graph(spark, data_dir), max_iter=5)
 
 

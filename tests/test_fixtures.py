@@ -191,6 +191,8 @@ def test_label_propagation_oscillates(spark):
     assert dict(rows(algorithms.label_propagation(g, 5), "id", "label")) == {0: 1, 1: 0}
 
 
+# Made-up lines for the test: empty, spaces only, doubled and trailing spaces,
+# a tab, punctuation, digits and accents.
 TEXT_LINES = ["", "   ", "a b", " a  b  ", "a\tb", "¡Dulcinea, DULCINEA! dulcinea's", "Dulcinea-Toboso Dul3cinea",
               "señor Señor senor 1605"]
 
