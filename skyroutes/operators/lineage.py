@@ -40,3 +40,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` eagerly and return the frame that reads it back."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition a small frame over the whole cluster before it fans out.
+
+    Adaptive execution sizes partitions by the bytes it has seen, so a small
+    input to an ``explode`` or a many-to-many join lands in one or two tasks
+    even when its output is hundreds of times larger. Repartitioning to the
+    default parallelism by the keys the next join or window uses spreads the
+    fan-out, and that partitioning is reused, so it adds no later shuffle.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
