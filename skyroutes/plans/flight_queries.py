@@ -9,11 +9,10 @@ tables; the tests run them on DuckDB to check the Spark plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyroutes.operators import approx, traffic
 from skyroutes.plans.tables import airports, flights, raw_flight_lines
-from skyroutes.sources.flights import latest_deliveries, parse_flight_lines
+from skyroutes.sources.flights import current_deliveries, latest_deliveries, parse_flight_lines
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,9 +295,7 @@ def delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     month's file, a correction file) keeps the record of the latest file.
     """
     parsed = parse_flight_lines(raw_flight_lines(spark, data_dir), keep=("received_at",))
-    valid = parsed.where(F.col("Year").isNotNull() & F.col("Month").isNotNull()
-                         & F.col("Origin").isNotNull() & F.col("FlightNum").isNotNull())
-    return latest_deliveries(valid, "received_at").drop("received_at")
+    return current_deliveries(parsed, "received_at")
 
 
 def raw_flights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,23 @@
 """Sources: flight records (Parquet, CSV files, raw CSV lines) and book text."""
 
 from skyroutes.sources.flights import (
+    current_deliveries,
     flight_schema,
     latest_deliveries,
     parse_flight_lines,
+    read_flight_files,
     read_flights,
     read_flights_csv,
 )
 from skyroutes.sources.text import read_book_lines, read_text_lines, split_text_to_lines
 
 __all__ = [
+    "current_deliveries",
     "flight_schema",
     "latest_deliveries",
     "parse_flight_lines",
     "read_book_lines",
+    "read_flight_files",
     "read_flights",
     "read_flights_csv",
     "read_text_lines",
