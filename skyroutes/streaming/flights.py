@@ -67,9 +67,9 @@ def start_flights_by_month(flights: DataFrame, output: str, checkpoint: str, ava
         return _trigger(writer, available_now, processing_time).start()
 
 
-def flights_by_month_result(spark: SparkSession, output: str) -> DataFrame:
-    """Current running counts written by ``start_flights_by_month``."""
-    return latest(spark, output, ["year", "month"])
+def flights_by_month_result(spark: SparkSession, output: str, snapshots: str | None = None) -> DataFrame:
+    """Current running counts written by ``start_flights_by_month`` (see ``sinks.compact``)."""
+    return latest(spark, output, ["year", "month"], snapshots)
 
 
 def _with_lateness(flights: DataFrame, origin: str = "Origin") -> DataFrame:

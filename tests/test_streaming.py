@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyroutes.operators import text
 from skyroutes.streaming import flights as flight_streams
 from skyroutes.streaming import words as word_streams
+from skyroutes.streaming.sinks import ChangelogSink, compact, latest
 
 FLIGHT_SCHEMA = ("Year int, Month int, DayofMonth int, UniqueCarrier string, FlightNum int, Origin string, "
                  "Dest string, load_ts timestamp_ntz")
@@ -124,3 +125,19 @@ def test_word_counts_survive_restart(spark, run_dir):
     batch = {r.word: r.occurrences for r in text.word_frequencies(spark.createDataFrame(rows, schema)).collect()}
     assert got == batch
     assert got["dos"] == 9 and got["x"] == 3
+
+
+def test_changelog_compaction_keeps_current_values(spark, run_dir):
+    out, snaps = os.path.join(run_dir, "log"), os.path.join(run_dir, "snapshots")
+    sink = ChangelogSink(out)
+    schema = "word string, occurrences long"
+    sink(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    sink(spark.createDataFrame([("a", 3)], schema), 1)
+    assert compact(spark, out, ["word"], snaps) == 1
+    sink(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    sink(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)  # a replayed batch overwrites its own folder
+    with_snapshot = {r.word: r.occurrences for r in latest(spark, out, ["word"], snaps).collect()}
+    whole_log = {r.word: r.occurrences for r in latest(spark, out, ["word"]).collect()}
+    assert with_snapshot == whole_log == {"a": 3, "b": 5, "c": 1}
+    assert compact(spark, out, ["word"], snaps) == 2
+    assert {r.word: r.occurrences for r in latest(spark, out, ["word"], snaps).collect()} == whole_log
