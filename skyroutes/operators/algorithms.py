@@ -4,8 +4,9 @@ strongly connected components.
 All three work on the collapsed edge list ``(group..., src, dst, w)``, whose
 size is bounded by the number of routes rather than the number of flights.
 Loop state is checkpointed every few rounds (``lineage.materialize``), so
-plans stay a few rounds deep and a lost executor costs at most those rounds. Only counts reach the
-driver, to test convergence; the graph itself never does.
+plans stay a few rounds deep and a lost executor costs at most those rounds.
+Only counts reach the driver, to test convergence; the graph itself never
+does.
 
 With ``Graph.group_cols`` set, one run handles every group's graph at once
 (for example one PageRank per month): the group columns simply join the key

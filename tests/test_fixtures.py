@@ -193,13 +193,14 @@ def test_label_propagation_oscillates(spark):
 
 # Made-up lines for the test: empty, spaces only, doubled and trailing spaces,
 # a tab, punctuation, digits and accents.
-TEXT_LINES = ["", "   ", "a b", " a  b  ", "a\tb", "¡Dulcinea, DULCINEA! dulcinea's", "Dulcinea-Toboso Dul3cinea",
-              "señor Señor senor 1605"]
+TEXT_LINES = ["", "   ", "a b", " a  b  ", "a\tb", "¡Dulcinea, DULCINEA! dulcinea's",
+              "Dulcinea-Toboso Dul3cinea", "señor Señor senor 1605"]
 
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    return spark.createDataFrame([(1, i + 1, s) for i, s in enumerate(TEXT_LINES)], "book_id long, line_no long, line string")
+    rows = [(1, i + 1, s) for i, s in enumerate(TEXT_LINES)]
+    return spark.createDataFrame(rows, "book_id long, line_no long, line string")
 
 
 def test_line_and_token_counts(lines):
