@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyroutes.functions.columns import flight_date
-from skyroutes.streaming.sinks import ChangelogSink, latest
+from skyroutes.streaming.sinks import ChangelogSink, exists, latest
 from skyroutes.streaming.state import state_partitions as partitions_of_state
 
 # A record is on time until this long after the end of its flight day.
@@ -35,6 +35,8 @@ ALLOWED_LATENESS_DAYS = 7
 # Watermark delay: the lateness limit (end of day + 7 days) plus a margin, so a
 # day is only closed after every on-time record of it has passed.
 WATERMARK_DELAY = "8 days 1 hour"
+# Columns of the daily departure counts as read back from the sinks.
+DAILY_TRAFFIC_SCHEMA = "airport string, day date, departures bigint"
 
 
 def _trigger(query, available_now: bool, processing_time: str | None):
@@ -135,12 +137,17 @@ def daily_airport_traffic_result(spark: SparkSession, output: str, checkpoint: s
     Open windows are read from the aggregation's checkpointed state with
     Spark's state-store reader, so nothing is recounted from the input.
     """
-    final = spark.read.parquet(os.path.join(output, "final")).select("airport", "day", "departures")
-    state = spark.read.format("statestore").load(os.path.join(checkpoint, "counts"))
-    key_fields = state.schema["key"].dataType.fieldNames()
-    value_field = state.schema["value"].dataType.fieldNames()[0]
-    open_windows = state.select(F.col("key").getField(key_fields[0]).alias("airport"),
-                                F.col("key").getField(key_fields[1]).alias("day"),
-                                F.col("value").getField(value_field).alias("departures"))
-    return (final.unionByName(open_windows)
-            .groupBy("airport", "day").agg(F.sum("departures").cast("bigint").alias("departures")))
+    parts = []
+    if exists(spark, os.path.join(output, "final", "_spark_metadata")):
+        parts.append(spark.read.schema(DAILY_TRAFFIC_SCHEMA).parquet(os.path.join(output, "final")))
+    if exists(spark, os.path.join(checkpoint, "counts", "state")):
+        state = spark.read.format("statestore").load(os.path.join(checkpoint, "counts"))
+        key_fields = state.schema["key"].dataType.fieldNames()
+        value_field = state.schema["value"].dataType.fieldNames()[0]
+        parts.append(state.select(F.col("key").getField(key_fields[0]).alias("airport"),
+                                  F.col("key").getField(key_fields[1]).alias("day"),
+                                  F.col("value").getField(value_field).alias("departures")))
+    if not parts:
+        return spark.createDataFrame([], DAILY_TRAFFIC_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("airport", "day").agg(F.sum("departures").cast("bigint").alias("departures"))

@@ -141,3 +141,12 @@ def test_changelog_compaction_keeps_current_values(spark, run_dir):
     assert with_snapshot == whole_log == {"a": 3, "b": 5, "c": 1}
     assert compact(spark, out, ["word"], snaps) == 2
     assert {r.word: r.occurrences for r in latest(spark, out, ["word"], snaps).collect()} == whole_log
+
+
+def test_daily_traffic_before_any_input_is_empty(spark, run_dir):
+    landing, out, ckpt = (os.path.join(run_dir, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    for q in flight_streams.start_daily_airport_traffic(_source(spark, landing, FLIGHT_SCHEMA), out, ckpt):
+        q.awaitTermination()
+    result = flight_streams.daily_airport_traffic_result(spark, out, ckpt)
+    assert result.count() == 0 and result.columns == ["airport", "day", "departures"]
