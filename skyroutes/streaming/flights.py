@@ -71,7 +71,7 @@ def start_flights_by_month(flights: DataFrame, output: str, checkpoint: str, ava
 
 def flights_by_month_result(spark: SparkSession, output: str, snapshots: str | None = None) -> DataFrame:
     """Current running counts written by ``start_flights_by_month`` (see ``sinks.compact``)."""
-    return latest(spark, output, ["year", "month"], snapshots)
+    return latest(spark, output, ["year", "month"], snapshots, schema="year int, month int, flights bigint")
 
 
 def _with_lateness(flights: DataFrame, origin: str = "Origin") -> DataFrame:

@@ -150,3 +150,12 @@ def test_daily_traffic_before_any_input_is_empty(spark, run_dir):
         q.awaitTermination()
     result = flight_streams.daily_airport_traffic_result(spark, out, ckpt)
     assert result.count() == 0 and result.columns == ["airport", "day", "departures"]
+
+
+def test_running_counts_before_any_input_are_empty(spark, run_dir):
+    landing, out, ckpt = (os.path.join(run_dir, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    flight_streams.start_flights_by_month(_source(spark, landing, FLIGHT_SCHEMA), out, ckpt).awaitTermination()
+    result = flight_streams.flights_by_month_result(spark, out)
+    assert result.count() == 0 and result.columns == ["year", "month", "flights"]
+    assert word_streams.word_counts_result(spark, os.path.join(run_dir, "nothing")).count() == 0
