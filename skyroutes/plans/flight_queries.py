@@ -244,6 +244,21 @@ SELECT origin, dest, count(*) AS weeks FROM per_week WHERE n = 3 GROUP BY origin
 """
 
 
+def weekly_exact_routes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, the number of ISO weeks with exactly three flights, weeks kept apart by their ISO year."""
+    return traffic.weekly_route_weeks(flights(spark, data_dir), 3, by_year=True)
+
+
+WEEKLY_EXACT_ROUTES_BY_YEAR_SQL = """
+WITH dated AS (
+  SELECT Origin AS origin, Dest AS dest,
+         TRY_CAST(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE) AS d FROM flights),
+per_week AS (SELECT origin, dest, isoyear(d) AS week_year, weekofyear(d) AS week, count(*) AS n
+             FROM dated WHERE d IS NOT NULL GROUP BY ALL)
+SELECT origin, dest, count(*) AS weeks FROM per_week WHERE n = 3 GROUP BY origin, dest
+"""
+
+
 def weekly_last_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alphabetically last route that has weeks with exactly three flights."""
     return _weekly(spark, data_dir, 3, True, "route")
