@@ -15,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from skyroutes.llm import languages, near_copies, packing, passages, search, tokens, vectors
+from skyroutes.llm import (
+    languages,
+    licenses,
+    near_copies,
+    packing,
+    passages,
+    privacy,
+    quality,
+    search,
+    tokens,
+    vectors,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +93,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     profiles = languages.learn_profiles(docs.where("NOT held_out"))
     return languages.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, with the terms that disclose it."""
+    found = privacy.find_personal_data(_documents(spark, data_dir))
+
+    def places(spans: str, kind: str | None = None) -> F.Column:
+        names = F.array(*map(F.lit, privacy.KINDS))
+        return F.transform(spans, lambda s: F.concat_ws(
+            ":", F.lit(kind) if kind else F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string")))
+
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)) for k in range(len(privacy.KINDS))]
+    counts = [(F.size("found") - others).cast("long").alias(f"n_{kind}") for others, kind in zip(counts, privacy.KINDS)]
+    base = places("found")
+    return found.select("doc_id", *counts, F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+                        F.array_join(F.concat(base, places("terms", privacy.TERM)), ",").alias("spans"))
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a source counts as a site and its texts of one language as a section."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    rated = quality.document_quality(_documents(spark, data_dir), labels, "source", "lang", "quality")
+    return rated.withColumn("kept", F.col("quality") >= 0.5)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual license notices that documents hold."""
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
+    return licenses.find_licenses(_documents(spark, data_dir), notices)
