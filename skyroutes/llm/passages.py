@@ -3,7 +3,8 @@
 A collection of strings is indexed column by column: every round puts one more
 symbol in front of each string and inserts the new suffix into the sorted
 order, updating the Burrows-Wheeler transform and the common prefixes of
-neighbours. Neighbours with a long enough common prefix are repeats.
+neighbours. Neighbours with a long enough common prefix are repeats. Where all
+strings are the same, nothing is left to sort.
 
 To spread the collection over tasks, each window of ``length`` bytes is named
 after its anchor, the substring of ANCHOR bytes with the smallest hash. Equal
@@ -23,14 +24,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroutes.llm.buffers import SubstringHashes, slices_of, text_bytes, text_slices
 
 #: Bytes of an anchor, of the texts on a shelf, and strings that are indexed together.
-ANCHOR, SHELF_BYTES, STRINGS_AT_ONCE = 20, 8 << 20, 8_192
+ANCHOR, SHELF_BYTES, STRINGS_AT_ONCE = 20, 8 << 20, 32_768
 
 #: Id of a document without one, which counts as later than all others.
 _LAST = 2**63 - 1
@@ -45,15 +45,17 @@ class AnchoredRuns(NamedTuple):
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
+    hashes: SubstringHashes
 
 
 def anchored_runs(texts: pa.Array, length: int) -> AnchoredRuns:
     """Runs of windows of ``length`` bytes that share an anchor; windows never leave their text."""
     data, ends = text_bytes(texts)
     none = np.zeros(0, np.int64)
+    substrings = SubstringHashes(data)
     if len(data) < length:
-        return AnchoredRuns(data, ends, none, none, none, none.view(np.uint64))
-    hashes = SubstringHashes(data).all_of_length(ANCHOR)
+        return AnchoredRuns(data, ends, none, none, none, none.view(np.uint64), substrings)
+    hashes = substrings.all_of_length(ANCHOR)
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, length - ANCHOR + 1
     while 2 * width <= wanted:
@@ -69,7 +71,7 @@ def anchored_runs(texts: pa.Array, length: int) -> AnchoredRuns:
     start = np.flatnonzero(first)
     before = np.concatenate([[0], np.cumsum(inside)])
     windows = np.diff(np.append(before[start], before[-1]))
-    return AnchoredRuns(data, ends, rows[start], start, windows, hashes[anchors[start]])
+    return AnchoredRuns(data, ends, rows[start], start, windows, hashes[anchors[start]], substrings)
 
 
 def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -213,18 +215,14 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                          "marks": pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), pa.array(marks[shared]))})
 
     def repeated_strings(shelf: pa.Table, shared: pa.Table) -> pa.Table:
-        parts, anchors, owners, at = [], [], [], 0
-        for part in _shelf_parts(shelf):
-            runs = anchored_runs(part.column("text"), length)
-            anchors.append(runs.anchor)
-            owners.append(runs.row + at)
-            parts.append((part, runs))
-            at += len(part)
-        schema = pa.schema({"shelf": pa.int32(), "anchor": pa.int64(), "string": pa.binary(), "first": pa.int64(),
+        parts = [(part, anchored_runs(part.column("text"), length)) for part in _shelf_parts(shelf)]
+        schema = pa.schema({"anchor": pa.int64(), "shelf": pa.int32(), "string": pa.binary(), "first": pa.int64(),
                             "last": pa.int64()})
         if not parts:
             return schema.empty_table()
-        within = _repeated(np.concatenate(anchors), np.concatenate(owners))
+        before = np.cumsum([0, *(len(part) for part, _ in parts)])
+        within = _repeated(np.concatenate([runs.anchor for _, runs in parts]),
+                           np.concatenate([runs.row + at for (_, runs), at in zip(parts, before)]))
         across = np.sort(np.concatenate([np.zeros(0, np.int64), *(
             (np.int64(b) << 32) | m.values.to_numpy().view(np.uint32).astype(np.int64)
             for b, m in zip(shared["bucket"].to_pylist(), shared["marks"]) if len(m))]))
@@ -234,37 +232,55 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             named = (bucket.astype(np.int64) << 32) | mark.view(np.uint32).astype(np.int64)
             wanted = np.flatnonzero(_is_in(runs.anchor, within) | _is_in(named, across))
             ids = part.column("doc_id").fill_null(_LAST).to_numpy()[runs.row[wanted]]
-            strings = _strings(runs, wanted, length)
-            tables.append(pa.table({"anchor": runs.anchor[wanted].view(np.int64), "string": strings, "id": ids}))
-        found = pa.concat_tables(tables).group_by(["anchor", "string"]).aggregate([("id", "min"), ("id", "max")])
-        return pa.Table.from_arrays([pa.array(np.full(len(found), shelf["shelf"][0].as_py(), np.int32)),
-                                     found["anchor"], found["string"].cast(pa.binary()), found["id_min"],
-                                     found["id_max"]], schema=schema)
+            _, one, which = np.unique(_names(runs, wanted, length), return_index=True, return_inverse=True)
+            first, last = np.full(len(one), _LAST), np.full(len(one), -2**63)
+            np.minimum.at(first, which, ids)
+            np.maximum.at(last, which, ids)
+            tables.append(pa.table([runs.anchor[wanted[one]].view(np.int64),
+                                    np.full(len(one), shelf["shelf"][0].as_py(), np.int32),
+                                    _strings(runs, wanted[one], length).cast(pa.binary()), first, last], schema=schema))
+        return pa.concat_tables(tables)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _whole_anchors(batches):
-            data, ends = text_bytes(run["string"].combine_chunks())
-            first = first_holders(_no_zero_bytes(data), ends, run["first"].to_numpy(), length)
-            windows = np.diff(ends) - length + 1
-            starts = np.cumsum(windows) - windows
-            useful = pa.array(np.minimum.reduceat(first, starts) < run["last"].to_numpy())
-            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(first)).astype(np.int32)), pa.array(first))
-            yield pa.RecordBatch.from_arrays([run["string"].combine_chunks(), lists],
-                                             names=["string", "holders"]).filter(useful)
+            strings = run["string"].combine_chunks()
+            data, ends = text_bytes(strings)
+            names = SubstringHashes(data).of(ends[:-1], ends[1:])
+            first = run["first"].to_numpy()
+            anchors = np.unique(run["anchor"].to_numpy(), return_inverse=True)[1]
+            _, one, which = np.unique(names, return_index=True, return_inverse=True)
+            earliest = np.full(len(one), _LAST)
+            np.minimum.at(earliest, which, first)
+            variants = np.bincount(anchors[one])
+            sizes = np.where(variants[anchors[one]] > 1, np.diff(ends)[one] - length + 1, 1)
+            starts = np.cumsum(sizes) - sizes
+            holders = np.zeros(sizes.sum(), np.int64)
+            alone = variants[anchors[one]] == 1
+            holders[starts[alone]] = earliest[alone]
+            if not alone.all():
+                data, ends = text_bytes(strings.take(pa.array(one[~alone])))
+                holders[np.repeat(~alone, sizes)] = first_holders(_no_zero_bytes(data), ends, earliest[~alone], length)
+            useful = np.flatnonzero(np.minimum.reduceat(holders, starts)[which] < run["last"].to_numpy())
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(holders)).astype(np.int32)), pa.array(holders))
+            yield pa.RecordBatch.from_arrays([run["shelf"].combine_chunks().take(pa.array(useful)),
+                                              pa.array(names[useful].view(np.int64)),
+                                              lists.take(pa.array(which[useful]))], names=["shelf", "name", "holders"])
 
     def remove(shelf: pa.Table, answers: pa.Table) -> pa.Table:
         out = []
-        known, lists = answers["string"].combine_chunks(), answers["holders"].combine_chunks()
-        holders, first = lists.flatten().to_numpy(), lists.offsets.to_numpy() - (lists.offsets[0].as_py() if len(lists) else 0)
+        names, order = np.unique(answers["name"].to_numpy().view(np.uint64), return_index=True)
+        lists = answers["holders"].combine_chunks().take(pa.array(order))
+        holders, first = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
         for part in _shelf_parts(shelf):
             runs = anchored_runs(part.column("text"), length)
-            strings = _strings(runs, np.arange(len(runs.start)), length)
-            which = pc.index_in(strings.cast(pa.binary()), value_set=known).fill_null(-1).to_numpy()
-            hit = np.flatnonzero(which >= 0)
+            own = _names(runs, np.arange(len(runs.start)), length)
+            hit = np.flatnonzero(_is_in(own, names))
+            answer = np.searchsorted(names, own[hit])
             windows = runs.windows[hit]
             step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
             ids = part.column("doc_id").fill_null(_LAST).to_numpy()
-            earlier = (holders[np.repeat(first[which[hit]], windows) + step]
+            varied = np.repeat(np.diff(first)[answer] > 1, windows)
+            earlier = (holders[np.repeat(first[answer], windows) + np.where(varied, step, 0)]
                        < np.repeat(ids[runs.row[hit]], windows)) if len(hit) else np.zeros(0, bool)
             starts = (np.repeat(runs.start[hit], windows) + step)[earlier]
             change = np.zeros(len(runs.data) + 1, np.int32)
@@ -287,15 +303,19 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     shared = (shelved.groupBy("shelf").applyInArrow(offer_anchors, marks)
               .groupBy("bucket").applyInArrow(shared_anchors, marks).where(F.size("marks") > 0))
     strings = shelved.groupBy("shelf").cogroup(shared.groupBy("shelf")).applyInArrow(
-        repeated_strings, "shelf int, anchor long, string binary, first long, last long")
-    distinct = strings.groupBy("anchor", "string").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    answers = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(index, "string binary, holders array<long>"))
-    answered = strings.select("shelf", "string").join(answers, "string")
-    return shelved.groupBy("shelf").cogroup(answered.groupBy("shelf")).applyInArrow(
+        repeated_strings, "anchor long, shelf int, string binary, first long, last long")
+    answers = (strings.repartition("anchor").sortWithinPartitions("anchor")
+               .mapInArrow(index, "shelf int, name long, holders array<long>"))
+    return shelved.groupBy("shelf").cogroup(answers.groupBy("shelf")).applyInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def _names(runs: AnchoredRuns, wanted: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of what ``_strings`` gives."""
+    starts = runs.start[wanted]
+    return runs.hashes.of(starts, starts + runs.windows[wanted] + length - 1)
+
+
 def _strings(runs: AnchoredRuns, wanted: np.ndarray, length: int) -> pa.Array:
     """The text under each wanted run, from its first window's start to its last window's end."""
     starts, sizes = runs.start[wanted], runs.windows[wanted] + length - 1
