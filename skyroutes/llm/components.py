@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from skyroutes.operators.lineage import materialize
 
+#: Links that one task of a round handles.
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every id that has a link to another.
@@ -21,13 +24,18 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
                 .where("low < high").distinct())
 
     edges = materialize(between(links, a, b))
+    tasks = -(-edges.count() // LINKS_PER_TASK) or 1
+
+    def settled(state: DataFrame) -> DataFrame:
+        return materialize(state.coalesce(tasks))
+
     found = None
     while not edges.isEmpty():
-        ends = materialize(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("component")))
+        ends = settled(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("component")))
         open_edges = edges.join(ends, edges.high == ends.id).where("low != component").select("low", "high")
         while True:
             further = ends.select(F.col("id").alias("component"), F.col("component").alias("next"))
-            jumped = materialize(ends.join(further, "component", "left")
+            jumped = settled(ends.join(further, "component", "left")
                                  .select("id", F.coalesce("next", "component").alias("component"),
                                          F.col("next").isNotNull().alias("moved")))
             ends = jumped.select("id", "component")
@@ -37,12 +45,12 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             found = ends
         else:
             next_end = ends.select(F.col("id").alias("component"), F.col("component").alias("next"))
-            found = materialize(found.join(next_end, "component", "left")
+            found = settled(found.join(next_end, "component", "left")
                                 .select("id", F.coalesce("next", "component").alias("component"))
                                 .unionByName(ends.join(found.select("id"), "id", "left_anti")))
         low, high = (ends.select(F.col("id").alias(side), F.col("component").alias(f"{side}_end"))
                      for side in ("low", "high"))
-        edges = materialize(between(open_edges.join(low, "low", "left").join(high, "high")
+        edges = settled(between(open_edges.join(low, "low", "left").join(high, "high")
                                     .select(F.coalesce("low_end", "low").alias("one"), "high_end"), "one", "high_end"))
     if found is None:
         return edges.select(F.col("low").alias("id"), F.col("high").alias("component"))

@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroutes.llm.blocks import block_pairs, in_blocks, smallest_reached
 from skyroutes.llm.buffers import mix, shingle_hashes, text_slices
 from skyroutes.llm.components import connected_components
 from skyroutes.operators.lineage import materialize
 
 #: Bands and registers per band: at a similarity of 0.8 a pair misses every band once in 30,000 times.
 BANDS, ROWS = 26, 5
+#: Members of a bucket that are compared at a time, and the bytes of their texts.
+BLOCK, BLOCK_BYTES = 2_048, 8 << 20
 
 
 def weighted_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,6 +120,56 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, least: float) -> Da
     return both.mapInArrow(run, "a long, b long")
 
 
+def _linked(parts: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, left: np.ndarray, right: np.ndarray,
+            least: float) -> np.ndarray:
+    """Which ``left`` and ``right`` texts are at least ``least`` similar, from products of matrices.
+
+    Only shingles that two texts share can count. The Bhattacharyya
+    coefficient bounds the similarity from above, and gives it exactly where
+    no shingle repeats within a text.
+    """
+    shingles, rows, counts = parts
+    distinct, at, texts = np.unique(shingles, return_inverse=True, return_counts=True)
+    sizes = np.bincount(rows, counts, count)
+    share = np.sqrt(counts / sizes[rows])
+    common = np.where(texts > 1, np.cumsum(texts > 1) - 1, -1)[at]
+    close = np.zeros((len(left), len(right)), np.float32)
+    order = np.argsort(common, kind="stable")
+    for low in range(0, int(common.max(initial=-1)) + 1, 2048):
+        some = order[np.searchsorted(common[order], low):np.searchsorted(common[order], low + 2048)]
+        matrix = np.zeros((count, 2048), np.float32)
+        matrix[rows[some], common[some] - low] = share[some]
+        close += matrix[left] @ matrix[right].T
+    plain = np.bincount(rows, counts > 1, count) == 0
+    a, b = sizes[left][:, None], sizes[right][None]
+    both = np.rint(close * np.sqrt(a * b))
+    exact = plain[left][:, None] & plain[right][None]
+    linked = exact & (both >= (least - 1e-9) * (a + b - both))
+    first = np.searchsorted(rows, np.arange(count + 1))
+    for i, j in zip(*np.nonzero(~exact & (close >= least - 1e-4))):
+        x, y = (slice(first[k], first[k + 1]) for k in (left[i], right[j]))
+        linked[i, j] = probability_jaccard(shingles[x], counts[x], shingles[y], counts[y]) >= least - 1e-9
+    return linked
+
+
+def _links_in_buckets(entries: DataFrame, docs: DataFrame, words: int, least: float) -> DataFrame:
+    """Links (a, b) that join whatever is similar within a bucket of ``entries`` (band, key, doc_id)."""
+    texts = docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+    dealt, pair = in_blocks(entries.join(texts, "doc_id"), ["band", "key"], "doc_id", blocks)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members, left, right in block_pairs(batches, pair):
+            ids = members["doc_id"].to_numpy()
+            parts = weighted_shingles(members["text"].combine_chunks(), words)
+            linked = _linked(parts, len(ids), left, right, least)
+            ends = smallest_reached(linked, left, right, ids)
+            some = ends != ids
+            yield pa.RecordBatch.from_arrays([pa.array(ends[some]), pa.array(ids[some])], names=["a", "b"])
+
+    return dealt.select(*pair, "own", "doc_id", "text").mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
     """Groups of documents linked by a similarity of at least ``least`` over shingles of ``words`` words.
 
@@ -128,8 +181,8 @@ def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFram
 
     Documents with equal shingles are one class from the start. In each bucket
     all classes are compared with two of its members first, which joins large
-    groups without listing their pairs. Members of a bucket that are still in
-    different groups are then compared one by one, so no proposed link is lost.
+    groups without listing their pairs. Buckets whose members are not all linked
+    to one document are then compared in full, so no proposed link is lost.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     signed = materialize(_signatures(docs, words))
@@ -144,19 +197,14 @@ def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFram
                         .select(F.explode(F.array("smallest", "any_member")).alias("a"), F.col("id").alias("b"))
                         .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = materialize(_verified(pairs, docs, words, least))
-    groups = connected_components(links)
-
-    grouped = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = (grouped.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    first = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("linked"))
+    grouped = entries.join(first, "id", "left").withColumn("linked", F.coalesce("linked", "id"))
+    split = (grouped.groupBy("band", "key").agg(F.min("linked").alias("low"), F.max("linked").alias("high"))
              .where("low < high").select("band", "key"))
-    apart = materialize(grouped.join(split, ["band", "key"]))
-    one, other = (apart.select("band", "key", F.col("id").alias(side), F.col("component").alias(f"{side}_group"))
-                  for side in ("a", "b"))
-    rest = materialize(one.join(other, ["band", "key"]).where("a < b AND a_group != b_group").select("a", "b").distinct()
-                       .join(pairs, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        links = links.unionByName(_verified(rest, docs, words, least))
-        groups = connected_components(links)
+    apart = materialize(grouped.join(split, ["band", "key"]).select("band", "key", F.col("id").alias("doc_id")))
+    if not apart.isEmpty():
+        links = links.unionByName(_links_in_buckets(apart, docs, words, least))
+    groups = connected_components(links)
 
     members = signed.join(classes.drop("keys"), ["digest", "digest2"]).select("doc_id", F.col("first_id").alias("id"))
     found = (members.join(groups, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))

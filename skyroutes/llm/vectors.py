@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroutes.llm.blocks import block_pairs, in_blocks, smallest_reached
 from skyroutes.llm.components import connected_components
 from skyroutes.llm.search import usable
 from skyroutes.operators.lineage import materialize
@@ -54,30 +55,13 @@ def _units(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _block_links(ids: np.ndarray, units: np.ndarray, keys: np.ndarray, table: int, left: np.ndarray,
-                 right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each member of a bucket, and the smallest member that each reaches by them.
-
-    Only pairs of a ``left`` with a ``right`` member count, and none that an
-    earlier table holds as well.
-    """
+def _new_links(units: np.ndarray, keys: np.ndarray, ids: np.ndarray, table: int, left: np.ndarray,
+               right: np.ndarray, least: float) -> np.ndarray:
+    """Which ``left`` and ``right`` members are linked, without pairs that an earlier table holds as well."""
     linked = (units[left] @ units[right].T >= least) & (ids[left][:, None] != ids[right][None])
     for earlier in range(table):
         linked &= keys[left, earlier][:, None] != keys[right, earlier][None]
-    counts = np.zeros(len(ids), np.int64)
-    counts[left] += linked.sum(1)
-    if left is not right:
-        counts[right] += linked.sum(0)
-    reached = np.arange(len(ids))
-    some = linked.any()
-    while some:
-        before = reached.copy()
-        to_right = np.where(linked, reached[right][None], len(ids)).min(1)
-        reached[left] = np.minimum(reached[left], to_right)
-        to_left = np.where(linked, reached[left][:, None], len(ids)).min(0)
-        reached[right] = np.minimum(reached[right], to_left)
-        some = (before != reached).any()
-    return counts, ids[reached]
+    return linked
 
 
 def similar_vectors(vectors: DataFrame, least: float) -> DataFrame:
@@ -112,29 +96,22 @@ def similar_vectors(vectors: DataFrame, least: float) -> DataFrame:
 
     coded = materialize(valid.mapInArrow(keyed, "vec_id long, embedding array<float>, label int, length int, "
                                                 "keys array<long>"))
-    bucket = ["length", "label", "table", "key"]
     entries = coded.select("vec_id", "embedding", "keys", "length", "label", F.posexplode("keys").alias("table", "key"))
-    blocks = F.ceil(F.count("*") / BLOCK)
-    sizes = (coded.select("length", "label", F.posexplode("keys").alias("table", "key")).groupBy(*bucket)
-             .agg(F.count("*").alias("members"), blocks.alias("blocks")).where("members > 1").drop("members"))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
-    met = (entries.join(sizes, bucket).withColumn("own", own)
-           .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-           .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
-    group = [*bucket, "low", "high"]
-    dealt = (met.select(*group, "own", "vec_id", "embedding", "keys")
-             .repartition(*group).sortWithinPartitions(*group))
+    dealt, pair = in_blocks(entries, ["length", "label", "table", "key"], "vec_id", F.ceil(F.count("*") / BLOCK))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches, group):
-            ids, own = run["vec_id"].to_numpy(), run["own"].to_numpy()
-            low, high, table = (run[c][0].as_py() for c in ("low", "high", "table"))
-            left = np.flatnonzero(own == low)
-            right = left if low == high else np.flatnonzero(own == high)
-            keys = run["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-            counts, ends = _block_links(ids, _units(run["embedding"].combine_chunks()), keys, table, left, right, least)
-            some = counts > 0
-            if some.any():
+        for members, left, right in block_pairs(batches, pair):
+            ids = members["vec_id"].to_numpy()
+            keys = members["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            linked = _new_links(_units(members["embedding"].combine_chunks()), keys, ids, members["table"][0].as_py(),
+                                left, right, least)
+            if linked.any():
+                counts = np.zeros(len(ids), np.int64)
+                counts[left] += linked.sum(1)
+                if left is not right:
+                    counts[right] += linked.sum(0)
+                some = counts > 0
+                ends = smallest_reached(linked, left, right, ids)
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, counts, ends)],
                                                  names=["vec_id", "links", "reached"])
 
@@ -146,21 +123,3 @@ def similar_vectors(vectors: DataFrame, least: float) -> DataFrame:
             .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id")))
 
-
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Successive rows with equal ``keys`` as one table each; only the current run is held."""
-    waiting: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        values = np.stack([batch.column(c).cast(pa.int64()).to_numpy() for c in keys], 1)
-        starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1).tolist(), len(batch)]
-        for start, stop in zip(starts, starts[1:]):
-            if waiting and last != values[start].tolist():
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-            waiting.append(batch.slice(start, stop - start))
-            last = values[start].tolist()
-    if waiting:
-        yield pa.Table.from_batches(waiting)
