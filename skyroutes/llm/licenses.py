@@ -60,8 +60,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame, words: int = 5, least: fl
              .where(F.size("sought") > 0))
     known = materialize(known.withColumn("width", F.pow(F.lit(2), F.ceil(F.log2(2 * F.size("sought")))).cast("int")))
     every = known.agg(F.flatten(F.collect_set("sought")).alias("every"), F.collect_set("width").alias("widths"))
-    texts = docs.select("doc_id", _shingles(F.col("text"), words).alias("shingles")).where("shingles IS NOT NULL")
-    texts = materialize(texts.join(F.broadcast(every)).where(F.arrays_overlap("shingles", "every")).drop("every"))
+    texts = docs.select("doc_id", _shingles(F.col("text"), words).alias("shingles"))
+    texts = texts.join(F.broadcast(every)).where(F.arrays_overlap("shingles", "every")).drop("every")
     windows = (texts.select("doc_id", "shingles", F.explode("widths").alias("width"))
                .select("doc_id", "width", "shingles",
                        F.explode(F.expr("sequence(1, size(shingles), width div 2)")).alias("at"))
