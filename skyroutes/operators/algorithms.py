@@ -99,7 +99,7 @@ def _restrict(edges: DataFrame, vertices: DataFrame, gc: list[str]) -> DataFrame
     return edges.join(vs, gc + ["src"], "left_semi").join(vd, gc + ["dst"], "left_semi")
 
 
-def strongly_connected_components(g: Graph, max_iter: int | None = None) -> DataFrame:
+def strongly_connected_components(g: Graph) -> DataFrame:
     """Strongly connected components: ``group..., id, component``.
 
     ``component`` is the smallest id of the vertex's component. Each outer
@@ -108,30 +108,19 @@ def strongly_connected_components(g: Graph, max_iter: int | None = None) -> Data
     smallest id that reaches it and walks edges backwards from each colour's
     root within the colour; the vertices reached form the root's component.
 
-    ``max_iter=None`` runs to the full fixpoint. ``max_iter=k`` stops after
-    ``k`` outer rounds, of which only the first ``k - 1`` colour, and leaves
-    every vertex not yet assigned as its own component, which is how the
-    capped GraphX implementation behaves.
-
     Each step of the inner loops is one checkpointed frame that carries a
     "changed" flag, so a step costs one job plus an emptiness probe.
     """
     gc = list(g.group_cols)
     key = gc + ["id"]
-    edges = g.edges.select(*gc, "src", "dst").distinct()
-    if max_iter is None:
-        # Self-loops never change a component; without them trimming removes more.
-        edges = edges.where(F.col("src") != F.col("dst"))
-    edges = materialize(edges)
+    # Self-loops never change a component; without them trimming removes more.
+    edges = materialize(g.edges.where(F.col("src") != F.col("dst")).select(*gc, "src", "dst").distinct())
     remaining = materialize(g.vertices.select(*key))
     n_remaining = remaining.count()
     found: list[DataFrame] = []
 
-    rounds = 0
-    while n_remaining > 0 and (max_iter is None or rounds < max_iter):
-        rounds += 1
+    while n_remaining > 0:
         # Trim to a fixpoint.
-        trimmed = False
         while n_remaining > 0:
             keep = materialize(remaining
                                .join(edges.select(*gc, F.col("src").alias("id")), key, "left_semi")
@@ -140,11 +129,9 @@ def strongly_connected_components(g: Graph, max_iter: int | None = None) -> Data
             if n_keep == n_remaining:
                 break
             found.append(remaining.join(keep, key, "left_anti").select(*key, F.col("id").alias("component")))
-            remaining, n_remaining, trimmed = keep, n_keep, True
-            edges = _restrict(edges, remaining, gc)
-        if trimmed:
-            edges = materialize(edges)
-        if n_remaining == 0 or (max_iter is not None and rounds >= max_iter):
+            remaining, n_remaining = keep, n_keep
+            edges = materialize(_restrict(edges, remaining, gc))
+        if n_remaining == 0:
             break
         # Colour: the smallest id that reaches each vertex.
         colour = remaining.select(*key, F.col("id").alias("colour"), F.lit(True).alias("changed"))

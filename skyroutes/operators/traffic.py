@@ -43,9 +43,11 @@ def _pick(order: Column, value: Column) -> Column:
 def top_routes(df: DataFrame, n: int = 5, origin: str = "Origin", dest: str = "Dest") -> DataFrame:
     """The ``n`` directed routes with most flights: ``origin, dest, flights``.
 
-    Ties are broken by route name, so the result is reproducible.
+    Ties are broken by route name, so the result is reproducible. Flights with
+    an unknown end have no route and are left out.
     """
-    return (df.groupBy(F.col(origin).alias("origin"), F.col(dest).alias("dest"))
+    return (df.where(F.col(origin).isNotNull() & F.col(dest).isNotNull())
+            .groupBy(F.col(origin).alias("origin"), F.col(dest).alias("dest"))
             .agg(F.count(F.lit(1)).alias("flights"))
             .orderBy(F.desc("flights"), "origin", "dest")
             .limit(n))
@@ -61,15 +63,15 @@ def monthly_airport_leader(df: DataFrame, airport_col: str = "Origin", maximum:
     share is largest for the quietest airport, so ``maximum=True`` with it
     picks a quiet airport and ``maximum=False`` a busy one.
 
-    Rows with a NULL airport are left out. Ties go to the smallest code.
+    Rows with a NULL airport count towards the month only. Ties go to the smallest code.
     Result columns: ``month, airport`` and the metric.
     """
     if metric not in ("share", "inverse_share"):
         raise ValueError(f"unknown metric {metric!r}")
-    counts = (df.where(F.col(airport_col).isNotNull())
-              .groupBy(F.col(month).alias("month"), F.col(airport_col).alias("airport"))
+    counts = (df.groupBy(F.col(month).alias("month"), F.col(airport_col).alias("airport"))
               .agg(F.count(F.lit(1)).alias("n")))
     totals = counts.groupBy("month").agg(F.sum("n").alias("total"))
+    counts = counts.where(F.col("airport").isNotNull())
     value = (F.col("n") / F.col("total")) if metric == "share" else \
         F.expr("total div n").cast("double")
     scored = counts.join(totals, "month").select("month", "airport", value.alias(metric))
@@ -228,14 +230,14 @@ def weekly_route_weeks(df: DataFrame, n: int, by_year: bool = False, year: str =
     The week key is the ISO week number alone, so weeks of different years
     merge and 31 December can share week 1 with January; ``by_year=True``
     keys weeks by their ISO week-numbering year as well. Rows whose date
-    parts form no real date are left out. Columns: ``origin, dest, weeks``;
+    parts form no real date, or with an unknown end, are left out. Columns: ``origin, dest, weeks``;
     routes with no such week have no row.
     """
     date = flight_date(year, month, day)
     keys = [F.col(origin).alias("origin"), F.col(dest).alias("dest"), F.weekofyear(date).alias("week")]
     if by_year:
         keys.append(F.expr(f"extract(YEAROFWEEK FROM {_sql_date(year, month, day)})").alias("week_year"))
-    per_week = (df.where(date.isNotNull())
+    per_week = (df.where(date.isNotNull() & F.col(origin).isNotNull() & F.col(dest).isNotNull())
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("flights"))
                 .where(F.col("flights") == F.lit(n)))
     return per_week.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("weeks"))

@@ -220,12 +220,6 @@ GROUP BY v.id
 """
 
 
-def strong_components_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strongly connected components stopped after five outer rounds, as a capped GraphX run does:
-    vertices not resolved by then stay their own component."""
-    return algorithms.strongly_connected_components(airport_graph(spark, data_dir), max_iter=5)
-
-
 def yearly_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strongly connected components of each year's flight graph, all years in one run."""
     return algorithms.strongly_connected_components(_per_period(spark, data_dir, year="Year"))

@@ -77,8 +77,7 @@ def flight_statistics_report(flights: DataFrame, top_n: int = 5, weekly_max_n: i
     return out
 
 
-def airport_graph_report(flights: DataFrame, long_flight_miles: int = 500,
-                         scc_max_iter: int | None = None) -> DataFrame:
+def airport_graph_report(flights: DataFrame, long_flight_miles: int = 500) -> DataFrame:
     """Counts, degrees, ratios, communities, components, long flights and triangles of the graph.
 
     Sections: ``airport_count``, ``flight_count``, ``in_degree``,
@@ -98,7 +97,7 @@ def airport_graph_report(flights: DataFrame, long_flight_miles: int = 500,
         _report(graph.degree_ratio(g), "degree_ratio", airport=c("id"), value=c("degree_ratio")),
         _report(algorithms.pagerank(g), "pagerank", airport=c("id"), value=c("pagerank")),
         _report(algorithms.label_propagation(g), "label", airport=c("id"), label=c("label")),
-        _report(algorithms.strongly_connected_components(g, scc_max_iter), "component",
+        _report(algorithms.strongly_connected_components(g), "component",
                 airport=c("id"), label=c("component")),
         _report(graph.filter_edges(g, lambda d: d > long_flight_miles)
                 .agg(F.coalesce(F.sum(graph.flights_of(g)), F.lit(0)).alias("n")),

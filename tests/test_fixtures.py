@@ -173,7 +173,7 @@ def _int_graph(spark, pairs):
     return graph.Graph(graph.graph_vertices(edges), edges)
 
 
-def test_capped_components_stop_like_graphx(spark):
+def test_chain_of_components_is_fully_resolved(spark):
     pairs = []
     for k in range(0, 12, 2):
         pairs += [(k, k + 1), (k + 1, k)]
@@ -181,8 +181,6 @@ def test_capped_components_stop_like_graphx(spark):
     g = _int_graph(spark, pairs)
     full = dict(rows(algorithms.strongly_connected_components(g), "id", "component"))
     assert full == {v: v - v % 2 for v in range(12)}
-    capped = dict(rows(algorithms.strongly_connected_components(g, max_iter=5), "id", "component"))
-    assert capped == {v: (v - v % 2 if v < 8 else v) for v in range(12)}
 
 
 def test_label_propagation_oscillates(spark):
