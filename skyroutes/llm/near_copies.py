@@ -25,6 +25,8 @@ from skyroutes.operators.lineage import materialize
 
 #: Bands and registers per band: at a similarity of 0.8 a pair misses every band once in 30,000 times.
 BANDS, ROWS = 26, 5
+#: Occurrences of a shingle in a text up to which all pairs are compared at once.
+SMALL = 3
 #: Members of a bucket that are compared at a time, and the bytes of their texts.
 BLOCK, BLOCK_BYTES = 2_048, 8 << 20
 
@@ -124,31 +126,49 @@ def _linked(parts: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, left:
             least: float) -> np.ndarray:
     """Which ``left`` and ``right`` texts are at least ``least`` similar, from products of matrices.
 
-    Only shingles that two texts share can count. The Bhattacharyya
-    coefficient bounds the similarity from above, and gives it exactly where
-    no shingle repeats within a text.
+    For texts without a shingle of more than SMALL occurrences, the products
+    count the shingles that occur p times in one text and q times in the
+    other, which determines the similarity of all pairs at once. Pairs with
+    another text are compared one by one, unless links join them already.
     """
     shingles, rows, counts = parts
     distinct, at, texts = np.unique(shingles, return_inverse=True, return_counts=True)
-    sizes = np.bincount(rows, counts, count)
-    share = np.sqrt(counts / sizes[rows])
     common = np.where(texts > 1, np.cumsum(texts > 1) - 1, -1)[at]
-    close = np.zeros((len(left), len(right)), np.float32)
     order = np.argsort(common, kind="stable")
+    often = range(1, SMALL + 1)
+    both = {(p, q): np.zeros((len(left), len(right)), np.float32) for p in often for q in often}
     for low in range(0, int(common.max(initial=-1)) + 1, 2048):
         some = order[np.searchsorted(common[order], low):np.searchsorted(common[order], low + 2048)]
-        matrix = np.zeros((count, 2048), np.float32)
-        matrix[rows[some], common[some] - low] = share[some]
-        close += matrix[left] @ matrix[right].T
-    plain = np.bincount(rows, counts > 1, count) == 0
-    a, b = sizes[left][:, None], sizes[right][None]
-    both = np.rint(close * np.sqrt(a * b))
-    exact = plain[left][:, None] & plain[right][None]
-    linked = exact & (both >= (least - 1e-9) * (a + b - both))
+        matrices = {}
+        for p in often:
+            here = some[counts[some] == p]
+            if len(here):
+                matrices[p] = np.zeros((count, 2048), np.float32)
+                matrices[p][rows[here], common[here] - low] = 1
+        for p, x in matrices.items():
+            for q, y in matrices.items():
+                both[p, q] += x[left] @ y[right].T
+    of = {p: np.bincount(rows, counts == p, count).astype(np.float32) for p in often}
+    for p in often:
+        both[p, 0] = of[p][left][:, None] - sum(both[p, q] for q in often)
+        both[0, p] = of[p][right][None] - sum(both[q, p] for q in often)
+    both = {pair: n for pair, n in both.items() if n.any()}
+    similar = np.zeros((len(left), len(right)), np.float32)
+    for (p, q), n in both.items():
+        if p and q:
+            similar += n / np.maximum(sum(m * max(r / p, t / q) for (r, t), m in both.items()), 1)
+    few = np.bincount(rows, counts > SMALL, count) == 0
+    exact = few[left][:, None] & few[right][None]
+    linked = exact & (similar >= least - 1e-5)
     first = np.searchsorted(rows, np.arange(count + 1))
-    for i, j in zip(*np.nonzero(~exact & (close >= least - 1e-4))):
-        x, y = (slice(first[k], first[k + 1]) for k in (left[i], right[j]))
-        linked[i, j] = probability_jaccard(shingles[x], counts[x], shingles[y], counts[y]) >= least - 1e-9
+    group = smallest_reached(linked, left, right, np.arange(count))
+    for i, j in zip(*np.nonzero(~exact)):
+        a, b = left[i], right[j]
+        if group[a] != group[b]:
+            x, y = slice(first[a], first[a + 1]), slice(first[b], first[b + 1])
+            if probability_jaccard(shingles[x], counts[x], shingles[y], counts[y]) >= least - 1e-9:
+                linked[i, j] = True
+                group[group == group[b]] = group[a]
     return linked
 
 
