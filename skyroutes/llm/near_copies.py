@@ -18,15 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.llm.blocks import block_pairs, in_blocks, smallest_reached
+from skyroutes.llm.blocks import block_pairs, in_blocks
 from skyroutes.llm.buffers import mix, shingle_hashes, text_slices
 from skyroutes.llm.components import connected_components
 from skyroutes.operators.lineage import materialize
 
 #: Bands and registers per band: at a similarity of 0.8 a pair misses every band once in 30,000 times.
 BANDS, ROWS = 26, 5
-#: Occurrences of a shingle in a text up to which all pairs are compared at once.
-SMALL = 3
 #: Members of a bucket that are compared at a time, and the bytes of their texts.
 BLOCK, BLOCK_BYTES = 2_048, 8 << 20
 
@@ -122,72 +120,62 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, least: float) -> Da
     return both.mapInArrow(run, "a long, b long")
 
 
-def _linked(parts: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, left: np.ndarray, right: np.ndarray,
-            least: float) -> np.ndarray:
-    """Which ``left`` and ``right`` texts are at least ``least`` similar, from products of matrices.
+def _merged(parts: tuple[np.ndarray, np.ndarray, np.ndarray], groups: np.ndarray, least: float) -> np.ndarray:
+    """Groups of the texts in ``parts`` after joining all groups with texts at least ``least`` similar.
 
-    For texts without a shingle of more than SMALL occurrences, the products
-    count the shingles that occur p times in one text and q times in the
-    other, which determines the similarity of all pairs at once. Pairs with
-    another text are compared one by one, unless links join them already.
+    One text at a time is compared with all texts of other groups, until the
+    texts not compared yet are one group. Shares of shingles that overlap by
+    less than ``least`` rule a text out. The others get their exact similarity
+    from running sums: with a text's shingles in order of the ratio of both
+    counts, those above a shingle weigh by the one count, those below by the other.
     """
     shingles, rows, counts = parts
-    distinct, at, texts = np.unique(shingles, return_inverse=True, return_counts=True)
-    common = np.where(texts > 1, np.cumsum(texts > 1) - 1, -1)[at]
-    order = np.argsort(common, kind="stable")
-    often = range(1, SMALL + 1)
-    both = {(p, q): np.zeros((len(left), len(right)), np.float32) for p in often for q in often}
-    for low in range(0, int(common.max(initial=-1)) + 1, 2048):
-        some = order[np.searchsorted(common[order], low):np.searchsorted(common[order], low + 2048)]
-        matrices = {}
-        for p in often:
-            here = some[counts[some] == p]
-            if len(here):
-                matrices[p] = np.zeros((count, 2048), np.float32)
-                matrices[p][rows[here], common[here] - low] = 1
-        for p, x in matrices.items():
-            for q, y in matrices.items():
-                both[p, q] += x[left] @ y[right].T
-    of = {p: np.bincount(rows, counts == p, count).astype(np.float32) for p in often}
-    for p in often:
-        both[p, 0] = of[p][left][:, None] - sum(both[p, q] for q in often)
-        both[0, p] = of[p][right][None] - sum(both[q, p] for q in often)
-    both = {pair: n for pair, n in both.items() if n.any()}
-    similar = np.zeros((len(left), len(right)), np.float32)
-    for (p, q), n in both.items():
-        if p and q:
-            similar += n / np.maximum(sum(m * max(r / p, t / q) for (r, t), m in both.items()), 1)
-    few = np.bincount(rows, counts > SMALL, count) == 0
-    exact = few[left][:, None] & few[right][None]
-    linked = exact & (similar >= least - 1e-5)
+    groups, count = groups.copy(), len(groups)
+    _, at = np.unique(shingles, return_inverse=True)
     first = np.searchsorted(rows, np.arange(count + 1))
-    group = smallest_reached(linked, left, right, np.arange(count))
-    for i, j in zip(*np.nonzero(~exact)):
-        a, b = left[i], right[j]
-        if group[a] != group[b]:
-            x, y = slice(first[a], first[a + 1]), slice(first[b], first[b + 1])
-            if probability_jaccard(shingles[x], counts[x], shingles[y], counts[y]) >= least - 1e-9:
-                linked[i, j] = True
-                group[group == group[b]] = group[a]
-    return linked
+    totals = np.bincount(rows, counts, count)
+    shares, own = counts / totals[rows], np.zeros(len(shingles))
+    waiting = totals > 0
+    while True:
+        names, sizes = np.unique(groups[waiting], return_counts=True)
+        if len(names) < 2:
+            return groups
+        one = np.flatnonzero(waiting & (groups == names[np.argmin(sizes)]))[0]
+        waiting[one] = False
+        text = slice(first[one], first[one + 1])
+        own[at[text]] = shares[text]
+        x = own[at]
+        near = (np.bincount(rows, np.minimum(x, shares), count) >= least - 1e-9) & (groups != groups[one])
+        shared = np.flatnonzero(near[rows] & (x > 0))
+        own[at[text]] = 0
+        if not len(shared):
+            continue
+        shared = shared[np.argsort(rows[shared] + x[shared] / (x[shared] + shares[shared]) / 2, kind="stable")]
+        row, x, y = rows[shared], x[shared], shares[shared]
+        start = np.searchsorted(row, row)
+        x_sum, y_sum = np.concatenate([[0], np.cumsum(x)]), np.concatenate([[0], np.cumsum(y)])
+        place = np.arange(len(row))
+        above = 1 - (x_sum[place] - x_sum[start])
+        below = 1 - (y_sum[np.searchsorted(row, row, "right")] - y_sum[place])
+        similar = np.bincount(row, 1 / (above / x + below / y), count) >= least - 1e-9
+        joined = np.append(np.unique(groups[similar]), groups[one])
+        groups[np.isin(groups, joined)] = joined.min()
 
 
 def _links_in_buckets(entries: DataFrame, docs: DataFrame, words: int, least: float) -> DataFrame:
-    """Links (a, b) that join whatever is similar within a bucket of ``entries`` (band, key, doc_id)."""
+    """Links (a, b) between the groups of ``entries`` (band, key, doc_id, component) that are similar in a bucket."""
     texts = docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES))
     dealt, pair = in_blocks(entries.join(texts, "doc_id"), ["band", "key"], "doc_id", blocks)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members, left, right in block_pairs(batches, pair):
-            ids = members["doc_id"].to_numpy()
-            parts = weighted_shingles(members["text"].combine_chunks(), words)
-            linked = _linked(parts, len(ids), left, right, least)
-            ends = smallest_reached(linked, left, right, ids)
-            some = ends != ids
-            yield pa.RecordBatch.from_arrays([pa.array(ends[some]), pa.array(ids[some])], names=["a", "b"])
+        for members, _, _ in block_pairs(batches, pair):
+            groups = members["component"].to_numpy()
+            ends = _merged(weighted_shingles(members["text"].combine_chunks(), words), groups, least)
+            links = np.unique(np.stack([ends, groups], 1)[ends != groups], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
-    return dealt.select(*pair, "own", "doc_id", "text").mapInArrow(compare, "a long, b long").distinct()
+    return dealt.select(*pair, "own", "component", "text").mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
@@ -201,8 +189,8 @@ def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFram
 
     Documents with equal shingles are one class from the start. In each bucket
     all classes are compared with two of its members first, which joins large
-    groups without listing their pairs. Buckets whose members are not all linked
-    to one document are then compared in full, so no proposed link is lost.
+    groups without listing their pairs. Buckets that still hold several groups
+    are then compared until no proposed link between groups can be left.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     signed = materialize(_signatures(docs, words))
@@ -216,15 +204,17 @@ def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFram
     pairs = materialize(entries.join(hubs, ["band", "key"])
                         .select(F.explode(F.array("smallest", "any_member")).alias("a"), F.col("id").alias("b"))
                         .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = materialize(_verified(pairs, docs, words, least))
-    first = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("linked"))
-    grouped = entries.join(first, "id", "left").withColumn("linked", F.coalesce("linked", "id"))
-    split = (grouped.groupBy("band", "key").agg(F.min("linked").alias("low"), F.max("linked").alias("high"))
+    groups = connected_components(_verified(pairs, docs, words, least))
+    placed = (entries.join(groups, "id", "left")
+              .select("band", "key", F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("component")))
+    split = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band", "key"))
-    apart = materialize(grouped.join(split, ["band", "key"]).select("band", "key", F.col("id").alias("doc_id")))
+    apart = materialize(placed.join(split, ["band", "key"]))
     if not apart.isEmpty():
-        links = links.unionByName(_links_in_buckets(apart, docs, words, least))
-    groups = connected_components(links)
+        further = connected_components(_links_in_buckets(apart, docs, words, least))
+        grouped = classes.select(F.col("first_id").alias("id")).join(groups, "id", "left")
+        groups = (grouped.select(F.col("id").alias("member"), F.coalesce("component", "id").alias("id"))
+                  .join(further, "id", "left").select(F.col("member").alias("id"), F.coalesce("component", "id").alias("component")))
 
     members = signed.join(classes.drop("keys"), ["digest", "digest2"]).select("doc_id", F.col("first_id").alias("id"))
     found = (members.join(groups, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
