@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyroutes.operators import approx, traffic
-from skyroutes.plans.tables import airports, flights, raw_flight_lines
+from skyroutes.functions.columns import FLIGHT_KEY
+from skyroutes.operators import approx, punctuality, traffic
+from skyroutes.plans.tables import airports, carriers, flights, raw_flight_lines
 from skyroutes.sources.flights import current_deliveries, latest_deliveries, parse_flight_lines
 
 
@@ -309,7 +310,8 @@ def delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are parsed into typed records; a flight delivered again (next
     month's file, a correction file) keeps the record of the latest file.
     """
-    parsed = parse_flight_lines(raw_flight_lines(spark, data_dir), keep=("received_at",))
+    parsed = parse_flight_lines(raw_flight_lines(spark, data_dir), keep=("received_at",),
+                                file_col="file_name")
     return current_deliveries(parsed, "received_at")
 
 
@@ -333,3 +335,74 @@ SELECT Year AS year, Month AS month, count(*) AS flights FROM (
   SELECT DISTINCT Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin FROM flights)
 GROUP BY Year, Month
 """
+
+
+def carrier_monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per carrier, year and month, with the carrier's name."""
+    return punctuality.carrier_monthly_traffic(flights(spark, data_dir), carriers(spark, data_dir))
+
+
+CARRIER_MONTHLY_TRAFFIC_SQL = """
+SELECT UniqueCarrier AS carrier, Year AS year, Month AS month, any_value(description) AS carrier_name,
+       count(*) AS flights
+FROM flights LEFT JOIN carriers ON code = UniqueCarrier GROUP BY UniqueCarrier, Year, Month
+"""
+
+
+def revised_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights whose later delivery changed the arrival delay or taxi-in time, with the first and current values."""
+    return punctuality.revised_arrivals(flights(spark, data_dir))
+
+
+REVISED_ARRIVALS_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (flight ORDER BY load_ts) AS early, row_number() OVER (flight ORDER BY load_ts DESC) AS late
+  FROM flights
+  WINDOW flight AS (PARTITION BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin))
+SELECT f.Year AS year, f.Month AS month, f.DayofMonth AS day, f.UniqueCarrier AS carrier, f.FlightNum AS flight_num,
+       f.Origin AS airport, f.ArrDelay AS first_arr_delay, c.ArrDelay AS current_arr_delay,
+       f.TaxiIn AS first_taxi_in, c.TaxiIn AS current_taxi_in
+FROM numbered f JOIN numbered c USING (Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin)
+WHERE f.early = 1 AND c.late = 1
+  AND (f.ArrDelay IS DISTINCT FROM c.ArrDelay OR f.TaxiIn IS DISTINCT FROM c.TaxiIn)
+"""
+
+
+def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes whose flights report different distances, with the spread."""
+    return punctuality.route_distance_conflicts(flights(spark, data_dir))
+
+
+ROUTE_DISTANCE_CONFLICTS_SQL = """
+SELECT Origin AS src, Dest AS dst, count(DISTINCT Distance) AS distances, min(Distance) AS min_distance,
+       max(Distance) AS max_distance, max(Distance) - min(Distance) AS spread
+FROM flights GROUP BY Origin, Dest HAVING count(DISTINCT Distance) >= 2
+"""
+
+
+def punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations, delays and their causes by carrier, airport, weekday and hour, each flight in its latest version."""
+    columns = dict.fromkeys((*FLIGHT_KEY, *punctuality.PUNCTUALITY_COLUMNS, "load_ts"))
+    return punctuality.punctuality(latest_deliveries(flights(spark, data_dir).select(*columns), "load_ts"))
+
+
+PUNCTUALITY_REPORT_SQL = """
+WITH latest AS (
+  SELECT * FROM flights QUALIFY row_number() OVER (
+    PARTITION BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin ORDER BY load_ts DESC) = 1),
+views AS (
+  SELECT 'carrier' AS dimension, UniqueCarrier AS value, * FROM latest
+  UNION ALL SELECT 'departure', Origin, * FROM latest
+  UNION ALL SELECT 'arrival', Dest, * FROM latest
+  UNION ALL SELECT 'weekday', CAST(DayOfWeek AS VARCHAR), * FROM latest
+  UNION ALL SELECT 'hour', CAST(CRSDepTime // 100 AS VARCHAR), * FROM latest)
+SELECT dimension, value, count(*) AS flights, count(*) FILTER (Cancelled = 1) AS cancelled,
+       count(*) FILTER (Diverted = 1) AS diverted, count(*) FILTER (ArrDelay >= 15) AS late,
+       avg(ArrDelay) AS mean_delay,
+       CAST(coalesce(sum(CarrierDelay), 0) AS BIGINT) AS carrier_minutes,
+       CAST(coalesce(sum(WeatherDelay), 0) AS BIGINT) AS weather_minutes,
+       CAST(coalesce(sum(NASDelay), 0) AS BIGINT) AS nas_minutes,
+       CAST(coalesce(sum(SecurityDelay), 0) AS BIGINT) AS security_minutes,
+       CAST(coalesce(sum(LateAircraftDelay), 0) AS BIGINT) AS late_aircraft_minutes
+FROM views WHERE value IS NOT NULL GROUP BY dimension, value
+"""

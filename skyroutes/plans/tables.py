@@ -28,6 +28,10 @@ def airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airports")
 
 
+def carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "carriers")
+
+
 def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "book_lines")
 

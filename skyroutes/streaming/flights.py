@@ -36,7 +36,7 @@ ALLOWED_LATENESS_DAYS = 7
 # day is only closed after every on-time record of it has passed.
 WATERMARK_DELAY = "8 days 1 hour"
 # Columns of the daily departure counts as read back from the sinks.
-DAILY_TRAFFIC_SCHEMA = "airport string, day date, departures bigint"
+DAILY_TRAFFIC_SCHEMA = "airport string, day date, event_day timestamp, departures bigint"
 
 
 def _trigger(query, available_now: bool, processing_time: str | None):
@@ -135,19 +135,25 @@ def daily_airport_traffic_result(spark: SparkSession, output: str, checkpoint: s
     """Departures per airport and day so far: final rows plus the windows still open.
 
     Open windows are read from the aggregation's checkpointed state with
-    Spark's state-store reader, so nothing is recounted from the input.
+    Spark's state-store reader, so nothing is recounted from the input. When a
+    run stopped between writing final rows and recording that batch, those
+    windows are still in the state too; the final row counts.
     """
-    parts = []
+    final = spark.createDataFrame([], DAILY_TRAFFIC_SCHEMA)
     if exists(spark, os.path.join(output, "final", "_spark_metadata")):
-        parts.append(spark.read.schema(DAILY_TRAFFIC_SCHEMA).parquet(os.path.join(output, "final")))
+        final = spark.read.schema(DAILY_TRAFFIC_SCHEMA).parquet(os.path.join(output, "final"))
+    rows = final
     if exists(spark, os.path.join(checkpoint, "counts", "state")):
         state = spark.read.format("statestore").load(os.path.join(checkpoint, "counts"))
-        key_fields = state.schema["key"].dataType.fieldNames()
-        value_field = state.schema["value"].dataType.fieldNames()[0]
-        parts.append(state.select(F.col("key").getField(key_fields[0]).alias("airport"),
-                                  F.col("key").getField(key_fields[1]).alias("day"),
-                                  F.col("value").getField(value_field).alias("departures")))
-    if not parts:
-        return spark.createDataFrame([], DAILY_TRAFFIC_SCHEMA)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        rows = all_windows(final, state)
     return rows.groupBy("airport", "day").agg(F.sum("departures").cast("bigint").alias("departures"))
+
+
+def all_windows(final: DataFrame, state: DataFrame) -> DataFrame:
+    """Final rows and the windows of ``state`` (key, value) that have no final row yet."""
+    window = ["airport", "day", "event_day"]
+    keys = state.schema["key"].dataType.fieldNames()
+    value = state.schema["value"].dataType.fieldNames()[0]
+    still_open = state.select(*[F.col("key").getField(k).alias(name) for k, name in zip(keys, window)],
+                              F.col("value").getField(value).alias("departures"))
+    return final.unionByName(still_open.join(final, window, "left_anti"))

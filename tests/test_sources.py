@@ -12,8 +12,10 @@ from skyroutes.functions.columns import FLIGHT_COLUMNS
 from skyroutes.sources.flights import (
     latest_deliveries,
     parse_flight_lines,
+    read_flight_file_lines,
     read_flight_files,
     read_flights_csv,
+    rejected_flight_lines,
 )
 from skyroutes.sources.text import read_text_lines, split_text_to_lines
 
@@ -67,6 +69,20 @@ def test_read_flights_csv_binds_by_name_and_skips_repeated_headers(spark):
     assert got == [("ATL", "BOS", 1, 946, None), ("BOS", "ORD", 2, None, None)]
 
 
+def test_every_file_is_bound_by_its_own_header_and_bad_lines_are_listed(spark):
+    folder = tempfile.mkdtemp(prefix="skyroutes-csv-")
+    key = "Year,Month,DayofMonth,UniqueCarrier,FlightNum"
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write(f"{key},Origin,Dest\n2007,1,1,AA,1,ATL,BOS\n2007,1,1,AA\n\n")
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write(f'Dest,Origin,TailNum,{key}\nORD,BOS,"N1,x",2007,1,2,AA,2\nORD,BOS,N1,2007,1,2x,AA,3\n')
+    got = sorted((r.Origin, r.Dest, r.FlightNum, r.TailNum) for r in read_flights_csv(spark, folder).collect())
+    assert got == [("ATL", "BOS", 1, None), ("BOS", "ORD", 2, "N1,x"), ("BOS", "ORD", 3, "N1")]
+    rejected = rejected_flight_lines(read_flight_file_lines(spark, folder), file_col="file_name").collect()
+    assert {r.line: r.reason for r in rejected} == {
+        "2007,1,1,AA": "fewer fields than the header", "ORD,BOS,N1,2007,1,2x,AA,3": "flight not identified"}
+
+
 def test_latest_deliveries_keeps_the_newest_record(spark):
     rows = [(2007, 1, 1, "AA", 10, "ATL", 5, "2007-01-02 00:00:00"),
             (2007, 1, 1, "AA", 10, "ATL", 5, "2007-01-02 00:00:00"),

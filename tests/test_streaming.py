@@ -159,3 +159,11 @@ def test_running_counts_before_any_input_are_empty(spark, run_dir):
     result = flight_streams.flights_by_month_result(spark, out)
     assert result.count() == 0 and result.columns == ["year", "month", "flights"]
     assert word_streams.word_counts_result(spark, os.path.join(run_dir, "nothing")).count() == 0
+
+
+def test_a_window_in_both_the_final_rows_and_the_state_counts_once(spark):
+    row = "date '2007-01-01' AS day, timestamp '2007-01-01' AS event_day"
+    final = spark.sql(f"SELECT 'ATL' AS airport, {row}, 5L AS departures")
+    state = spark.sql(f"""SELECT struct(airport, day, event_day) AS key, struct(n) AS value
+                          FROM (SELECT explode(array('ATL', 'BOS')) AS airport, {row}, 5L AS n)""")
+    assert sorted((r.airport, r.departures) for r in flight_streams.all_windows(final, state).collect()) == [("ATL", 5), ("BOS", 5)]
