@@ -135,7 +135,7 @@ FROM deg ORDER BY degree DESC, id LIMIT 10
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every airport: ten rounds, reset probability 0.15."""
-    return algorithms.pagerank(airport_graph(spark, data_dir), 0.15, 10)
+    return algorithms.pagerank(graph.collapse(airport_graph(spark, data_dir), keep=()), 0.15, 10)
 
 
 def _pagerank_sql(groups: tuple[str, ...], rounds: int = 10, p: float = 0.15) -> str:
@@ -180,7 +180,7 @@ MONTHLY_PAGERANK_SQL = _pagerank_sql(("year", "month"))
 
 def label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport communities after five synchronous rounds of label voting."""
-    return algorithms.label_propagation(airport_graph(spark, data_dir), 5)
+    return algorithms.label_propagation(graph.collapse(airport_graph(spark, data_dir), keep=()), 5)
 
 
 def _label_propagation_sql(rounds: int = 5) -> str:
