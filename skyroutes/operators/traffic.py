@@ -35,12 +35,29 @@ def endpoints(df: DataFrame, *keep: str, origin: str = "Origin", dest: str = "De
     return out.select(*cols)
 
 
+def _flights(weight: str | None) -> Column:
+    """Flights of a group: its rows, or the sum of ``weight`` if a row stands for several flights."""
+    return (F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("flights")
+
+
+def daily_routes(df: DataFrame) -> DataFrame:
+    """One row per route and day, with its ``flights`` and their miles as ``Distance``.
+
+    Every operator here that takes ``weight="flights"`` gives the same result
+    on these rows as on the flights themselves. Unknown ends and impossible
+    dates are kept, since some statistics count them.
+    """
+    return (df.groupBy("Year", "Month", "DayofMonth", "Origin", "Dest")
+            .agg(_flights(None), F.sum(F.col("Distance").cast("bigint")).alias("Distance")))
+
+
 def _pick(order: Column, value: Column) -> Column:
     """Aggregate that keeps ``value`` from the row with the smallest ``order``."""
     return F.min(F.struct(order.alias("o"), value.alias("v"))).getField("v")
 
 
-def top_routes(df: DataFrame, n: int = 5, origin: str = "Origin", dest: str = "Dest") -> DataFrame:
+def top_routes(df: DataFrame, n: int = 5, origin: str = "Origin", dest: str = "Dest",
+               weight: str | None = None) -> DataFrame:
     """The ``n`` directed routes with most flights: ``origin, dest, flights``.
 
     Ties are broken by route name, so the result is reproducible. Flights with
@@ -48,13 +65,14 @@ def top_routes(df: DataFrame, n: int = 5, origin: str = "Origin", dest: str = "D
     """
     return (df.where(F.col(origin).isNotNull() & F.col(dest).isNotNull())
             .groupBy(F.col(origin).alias("origin"), F.col(dest).alias("dest"))
-            .agg(F.count(F.lit(1)).alias("flights"))
+            .agg(_flights(weight))
             .orderBy(F.desc("flights"), "origin", "dest")
             .limit(n))
 
 
 def monthly_airport_leader(df: DataFrame, airport_col: str = "Origin", maximum: bool = True,
-                           metric: str = "inverse_share", month: str = "Month") -> DataFrame:
+                           metric: str = "inverse_share", month: str = "Month",
+                           weight: str | None = None) -> DataFrame:
     """Per month, the airport with the largest or smallest value of ``metric``.
 
     ``metric="share"``: the airport's flights in the month divided by all
@@ -69,7 +87,7 @@ def monthly_airport_leader(df: DataFrame, airport_col: str = "Origin", maximum:
     if metric not in ("share", "inverse_share"):
         raise ValueError(f"unknown metric {metric!r}")
     counts = (df.groupBy(F.col(month).alias("month"), F.col(airport_col).alias("airport"))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(_flights(weight).alias("n")))
     totals = counts.groupBy("month").agg(F.sum("n").alias("total"))
     counts = counts.where(F.col("airport").isNotNull())
     value = (F.col("n") / F.col("total")) if metric == "share" else \
@@ -103,7 +121,7 @@ def monthly_min_distance(df: DataFrame, month: str = "Month", distance: str = "D
 
 
 def monthly_progression(df: DataFrame, month: str = "Month", origin: str = "Origin",
-                        dest: str = "Dest") -> DataFrame:
+                        dest: str = "Dest", weight: str | None = None) -> DataFrame:
     """Per airport, the month-by-month count of arrivals plus departures.
 
     One row per airport and month with flights (``airport, month, flights,
@@ -111,10 +129,11 @@ def monthly_progression(df: DataFrame, month: str = "Month", origin: str = "Orig
     months. The window runs over already aggregated rows, at most twelve per
     airport.
     """
-    counts = (endpoints(df.select(F.col(month).alias("month"), origin, dest), "month",
+    keep = [] if weight is None else [weight]
+    counts = (endpoints(df.select(F.col(month).alias("month"), *keep, origin, dest), "month", *keep,
                         origin=origin, dest=dest)
               .where(F.col("airport").isNotNull())
-              .groupBy("airport", "month").agg(F.count(F.lit(1)).alias("flights")))
+              .groupBy("airport", "month").agg(_flights(weight)))
     w = Window.partitionBy("airport").orderBy("month")
     return counts.select("airport", "month", "flights", F.row_number().over(w).alias("pos"))
 
@@ -126,9 +145,9 @@ def monthly_progression_lists(df: DataFrame, **kw) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("month", "flights"))).alias("series"))
 
 
-def flights_by_month(df: DataFrame, month: str = "Month") -> DataFrame:
+def flights_by_month(df: DataFrame, month: str = "Month", weight: str | None = None) -> DataFrame:
     """Flights per month number, years merged: ``month, flights``."""
-    return df.groupBy(F.col(month).alias("month")).agg(F.count(F.lit(1)).alias("flights")).orderBy("month")
+    return df.groupBy(F.col(month).alias("month")).agg(_flights(weight)).orderBy("month")
 
 
 def flights_by_year_month(df: DataFrame, year: str = "Year", month: str = "Month") -> DataFrame:
@@ -224,7 +243,7 @@ def isolated_airports(df: DataFrame, airports: DataFrame, code_col: str = "iata"
 
 def weekly_route_weeks(df: DataFrame, n: int, by_year: bool = False, year: str = "Year",
                        month: str = "Month", day: str = "DayofMonth", origin: str = "Origin",
-                       dest: str = "Dest") -> DataFrame:
+                       dest: str = "Dest", weight: str | None = None) -> DataFrame:
     """Per route, the number of ISO weeks in which it has exactly ``n`` flights.
 
     The week key is the ISO week number alone, so weeks of different years
@@ -238,7 +257,7 @@ def weekly_route_weeks(df: DataFrame, n: int, by_year: bool = False, year: str =
     if by_year:
         keys.append(F.expr(f"extract(YEAROFWEEK FROM {_sql_date(year, month, day)})").alias("week_year"))
     per_week = (df.where(date.isNotNull() & F.col(origin).isNotNull() & F.col(dest).isNotNull())
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("flights"))
+                .groupBy(*keys).agg(_flights(weight))
                 .where(F.col("flights") == F.lit(n)))
     return per_week.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("weeks"))
 

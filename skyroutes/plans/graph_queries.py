@@ -172,7 +172,8 @@ PAGERANK_SQL = _pagerank_sql(())
 
 def monthly_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank computed separately on each year-month's flight graph, all months in one run."""
-    return algorithms.pagerank(_per_period(spark, data_dir, year="Year", month="Month"), 0.15, 10)
+    return algorithms.pagerank(
+        graph.collapse(_per_period(spark, data_dir, year="Year", month="Month"), keep=()), 0.15, 10)
 
 
 MONTHLY_PAGERANK_SQL = _pagerank_sql(("year", "month"))
@@ -204,7 +205,7 @@ LABEL_PROPAGATION_SQL = _label_propagation_sql()
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strongly connected components, each named after its smallest airport code; full fixpoint."""
-    return algorithms.strongly_connected_components(airport_graph(spark, data_dir))
+    return algorithms.strongly_connected_components(graph.collapse(airport_graph(spark, data_dir), keep=()))
 
 
 STRONG_COMPONENTS_SQL = GRAPH_EDGES_CTE + """,
@@ -222,7 +223,8 @@ GROUP BY v.id
 
 def yearly_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strongly connected components of each year's flight graph, all years in one run."""
-    return algorithms.strongly_connected_components(_per_period(spark, data_dir, year="Year"))
+    return algorithms.strongly_connected_components(
+        graph.collapse(_per_period(spark, data_dir, year="Year"), keep=()))
 
 
 YEARLY_COMPONENTS_SQL = GRAPH_EDGES_CTE + """,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroutes.operators import algorithms, graph, text, traffic, triangles
+from skyroutes.operators.lineage import materialize
 from skyroutes.plans.tables import table_path
 from skyroutes.sources.flights import read_flights, read_flights_csv
 from skyroutes.sources.text import read_book_lines, read_text_lines
@@ -52,23 +53,26 @@ def flight_statistics_report(flights: DataFrame, top_n: int = 5, weekly_max_n: i
     ``monthly_progression``, ``weekly_last_route`` and ``weekly_first_route``.
     """
     c = F.col
+    # One scan of the flights: every section reads the checkpointed route days.
+    days = materialize(traffic.daily_routes(flights))
     parts = [
-        _report(traffic.top_routes(flights, top_n), "top_routes",
+        _report(traffic.top_routes(days, top_n, weight="flights"), "top_routes",
                 origin=c("origin"), dest=c("dest"), value=c("flights")),
-        _report(traffic.monthly_airport_leader(flights, "Origin", maximum=True),
+        _report(traffic.monthly_airport_leader(days, "Origin", maximum=True, weight="flights"),
                 "monthly_max_inverse_share_origin", month=c("month"), airport=c("airport"),
                 value=c("inverse_share")),
-        _report(traffic.monthly_airport_leader(flights, "Origin", maximum=False),
+        _report(traffic.monthly_airport_leader(days, "Origin", maximum=False, weight="flights"),
                 "monthly_min_inverse_share_origin", month=c("month"), airport=c("airport"),
                 value=c("inverse_share")),
-        _report(traffic.monthly_min_distance(flights), "monthly_min_distance",
+        _report(traffic.monthly_min_distance(days), "monthly_min_distance",
                 month=c("month"), airport=c("airport"), value=c("miles")),
-        _report(traffic.flights_by_month(flights), "flights_by_month", month=c("month"), value=c("flights")),
-        _report(traffic.monthly_progression(flights), "monthly_progression",
+        _report(traffic.flights_by_month(days, weight="flights"), "flights_by_month",
+                month=c("month"), value=c("flights")),
+        _report(traffic.monthly_progression(days, weight="flights"), "monthly_progression",
                 month=c("month"), airport=c("airport"), value=c("flights")),
-        _report(traffic.weekly_route(flights, weekly_max_n, maximum=True), "weekly_last_route",
+        _report(traffic.weekly_route(days, weekly_max_n, maximum=True, weight="flights"), "weekly_last_route",
                 origin=c("origin"), dest=c("dest"), value=c("weeks")),
-        _report(traffic.weekly_route(flights, weekly_min_n, maximum=False), "weekly_first_route",
+        _report(traffic.weekly_route(days, weekly_min_n, maximum=False, weight="flights"), "weekly_first_route",
                 origin=c("origin"), dest=c("dest"), value=c("weeks")),
     ]
     out = parts[0]

@@ -1,9 +1,12 @@
 """The three jobs produce every report section from their input location."""
 
 import os
+from collections import Counter
 
+from skyroutes.operators import traffic
 from skyroutes.plans import jobs
 from skyroutes.plans.tables import table_path
+from skyroutes.sources.flights import read_flights
 
 
 def test_flight_statistics_report_sections(spark, sf0001):
@@ -30,3 +33,33 @@ def test_text_statistics_job_reads_plain_text(spark, tmp_path):
     row = jobs.text_statistics_job(spark, str(tmp_path), word="pos", format="text").first()
     assert (row.lines, row.tokens, row.word_hits) == (4, 6, 3)
     assert os.path.exists(book)
+
+
+def test_flight_statistics_report_equals_its_operators(spark, sf0001):
+    flights = read_flights(spark, table_path(sf0001, "flights"))
+    report = jobs.flight_statistics_report(flights)
+    expected = {
+        "top_routes": traffic.top_routes(flights).selectExpr("null", "null", "origin", "dest", "flights"),
+        "monthly_max_inverse_share_origin": traffic.monthly_airport_leader(flights, maximum=True)
+        .selectExpr("month", "airport", "null", "null", "inverse_share"),
+        "monthly_min_inverse_share_origin": traffic.monthly_airport_leader(flights, maximum=False)
+        .selectExpr("month", "airport", "null", "null", "inverse_share"),
+        "monthly_min_distance": traffic.monthly_min_distance(flights)
+        .selectExpr("month", "airport", "null", "null", "miles"),
+        "flights_by_month": traffic.flights_by_month(flights).selectExpr("month", "null", "null", "null", "flights"),
+        "monthly_progression": traffic.monthly_progression(flights)
+        .selectExpr("month", "airport", "null", "null", "flights"),
+        "weekly_last_route": traffic.weekly_route(flights, 3, maximum=True)
+        .selectExpr("null", "null", "origin", "dest", "weeks"),
+        "weekly_first_route": traffic.weekly_route(flights, 2, maximum=False)
+        .selectExpr("null", "null", "origin", "dest", "weeks"),
+    }
+    got = {section: Counter() for section in expected}
+    for section, *row in report.select("section", "month", "airport", "origin", "dest", "value").collect():
+        got[section][tuple(row)] += 1
+    assert got == {section: Counter(map(tuple, rows.collect())) for section, rows in expected.items()}
+
+
+def test_flight_statistics_report_reads_the_flights_once(spark, sf0001):
+    report = jobs.flight_statistics_job(spark, sf0001)
+    assert not report.inputFiles()
