@@ -61,11 +61,13 @@ def find_licenses(docs: DataFrame, notices: DataFrame, words: int = 5, least: fl
     known = materialize(known.withColumn("width", F.pow(F.lit(2), F.ceil(F.log2(2 * F.size("sought")))).cast("int")))
     every = known.agg(F.flatten(F.collect_set("sought")).alias("every"), F.collect_set("width").alias("widths"))
     texts = docs.select("doc_id", _shingles(F.col("text"), words).alias("shingles"))
-    texts = texts.join(F.broadcast(every)).where(F.arrays_overlap("shingles", "every")).drop("every")
-    windows = (texts.select("doc_id", "shingles", F.explode("widths").alias("width"))
-               .select("doc_id", "width", "shingles",
+    texts = texts.join(F.broadcast(every)).where(F.arrays_overlap("shingles", "every"))
+    # A window without any shingle of a notice holds none, so its bands aren't needed.
+    windows = (texts.select("doc_id", "shingles", "every", F.explode("widths").alias("width"))
+               .select("doc_id", "width", "shingles", "every",
                        F.explode(F.expr("sequence(1, size(shingles), width div 2)")).alias("at"))
-               .select("doc_id", "width", "at", F.expr("slice(shingles, at, width)").alias("window")))
+               .select("doc_id", "width", "at", "every", F.expr("slice(shingles, at, width)").alias("window"))
+               .where(F.arrays_overlap("window", "every")).drop("every"))
     asked = known.select("license", "notice", "sought", "width", F.posexplode(_band_keys(F.col("sought"))).alias("band", "key"))
     met = (windows.withColumn("keys", _band_keys(F.col("window")))
            .select("doc_id", "width", "at", "window", F.posexplode("keys").alias("band", "key"))
