@@ -101,6 +101,15 @@ def test_a_word_that_always_stands_by_an_address_discloses_it(spark):
     assert "Zebulon" not in clean[0].text and "[email]" in clean[0].text and clean[50].text == rows[50][1]
 
 
+def test_terms_of_values_seen_once_are_replaced(spark):
+    # Made-up names, with a made-up address and card number.
+    rows = [(i, "number and others") for i in range(90)]
+    rows += [(90, "Zebulon wrote from a@b.co"), (91, "number Quillon, born 1980, card 4111 1111 1111 1111")]
+    clean = privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert clean[90].text.startswith("[term] ") and clean[91].text.startswith("number [term], ")
+    assert clean[0].text == rows[0][1]
+
+
 def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark, none):
     known = spark.createDataFrame([("the cat and the dog with them", "en"), ("der Hund und die Katze mit ihnen", "de")],
                                   "text string, lang string")
