@@ -110,6 +110,15 @@ def test_terms_of_values_seen_once_are_replaced(spark):
     assert clean[0].text == rows[0][1]
 
 
+def test_disclosing_terms_are_replaced_wherever_they_stand(spark):
+    # A made-up name and address; two rows share an id.
+    rows = [(i, "number and others") for i in range(1000)]
+    rows += [(1000, "Zebulon a@b.co" + " and others" * 50 + " ZEBULON"), (1001, "others and Zebulon"), (1001, "and others")]
+    clean = privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any("zebulon" in row.text.lower() for row in clean)
+    assert sorted(row.text for row in clean if row.doc_id == 1001) == ["and others", "others and [term]"]
+
+
 def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark, none):
     known = spark.createDataFrame([("the cat and the dog with them", "en"), ("der Hund und die Katze mit ihnen", "de")],
                                   "text string, lang string")
