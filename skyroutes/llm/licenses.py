@@ -4,6 +4,12 @@ Texts are read through overlapping windows of word shingles. A window and a
 notice that share the smallest value of any of many hash functions are
 compared exactly: the share of the notice's shingles that the window holds.
 
+Covered are MIT, ISC, BSD-2-Clause, BSD-3-Clause, Apache-2.0, MPL-2.0, GPL 2 and
+3, LGPL 2, 2.1 and 3, AGPL 3, CC0 1.0, the six Creative Commons 4.0 licenses and
+the Unlicense. Long licenses are known by their standard header and by the
+title and opening of their text, which tell them from licenses that share most
+of their terms.
+
 Everything is a DataFrame expression; no Python runs on the executors.
 """
 
@@ -18,17 +24,56 @@ from skyroutes.operators.lineage import materialize
 #: its window, so one that is there in full misses all bands once in 10,000 times.
 BANDS = 32
 
-#: Usual notices of common licenses, with the SPDX name of each.
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED
+"AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+#: Name, version, SPDX name and date of the GNU licenses.
+_GNU = (("General Public License", "2", "GPL-2.0", "June 1991"), ("General Public License", "3", "GPL-3.0", "29 June 2007"),
+        ("Library General Public License", "2", "LGPL-2.0", "June 1991"),
+        ("Lesser General Public License", "2.1", "LGPL-2.1", "February 1999"),
+        ("Lesser General Public License", "3", "LGPL-3.0", "29 June 2007"),
+        ("Affero General Public License", "3", "AGPL-3.0", "19 November 2007"))
+
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Usual notices of common licenses, with the SPDX name of each. Short ones hold
+#: little but what tells their license from others, so that no other reaches
+#: most of their shingles.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0-or-later", "either version 2 of the License, or (at your option) any later version"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("MIT", _MIT),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("ISC", "distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+            "copyright notice and this permission notice appear in all copies"),
+    # Both start alike; the disclaimer follows the second condition of one, the third condition that of the other.
+    ("BSD-2-Clause OR BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "names of its contributors may be used to endorse or promote products derived from this software "
+                     "without specific prior written permission"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"{spdx}-or-later", f"the GNU {name} as published by the Free Software Foundation, either version {version} of the "
+       "License, or (at your option) any later version") for name, version, spdx, _ in _GNU),
+    *((f"{spdx}-only", f"GNU {name} Version {version}, {date}") for name, version, spdx, date in _GNU),
+    *((f"CC-{code}-4.0", f"licensed under a Creative Commons {name} 4.0 International License.")
+      for code, name in _CREATIVE_COMMONS.items()),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code in _CREATIVE_COMMONS),
 )
 
 
@@ -46,32 +91,53 @@ def _band_keys(shingles: Column) -> Column:
                        lambda band: F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle, band))))
 
 
+def _rivals(known: DataFrame, least: float) -> DataFrame:
+    """Per notice, those of other licenses that hold most of its shingles, and whether they hold the ``whole`` of it."""
+    others = known.select(F.col("license").alias("_license"), F.col("notice").alias("_notice"), F.col("sought").alias("_sought"))
+    shared = F.size(F.array_intersect("sought", "_sought")) / F.size("sought")
+    return (known.join(F.broadcast(others), (F.col("license") != F.col("_license")) & (shared >= least))
+            .groupBy("notice").agg(F.collect_list(F.struct(F.col("_notice").alias("notice"), (shared == 1).alias("whole"))).alias("rivals")))
+
+
 def find_licenses(docs: DataFrame, notices: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
     """Notices that a document holds, with the share of each notice's shingles found together.
 
     ``docs`` has ``doc_id`` and ``text``; ``notices`` has ``license`` and
     ``notice``, a library of bounded size whose shingles are sent to every
     task. Words are runs of letters and digits, whatever their case. A notice
-    shorter than a shingle is never found, and a null text holds none. Returns
+    shorter than a shingle is never found, and a null text holds none. Where
+    notices of different licenses share most shingles, a document holds those
+    that fit it best, and none that is only a part of another it holds. Returns
     ``doc_id``, ``license``, ``notice`` and ``containment`` (at least
     ``least``), one row per document and notice, for the best window.
     """
     known = (notices.select("license", "notice", F.array_distinct(_shingles(F.col("notice"), words)).alias("sought"))
              .where(F.size("sought") > 0))
     known = materialize(known.withColumn("width", F.pow(F.lit(2), F.ceil(F.log2(2 * F.size("sought")))).cast("int")))
-    every = known.agg(F.flatten(F.collect_set("sought")).alias("every"), F.collect_set("width").alias("widths"))
-    texts = docs.select("doc_id", _shingles(F.col("text"), words).alias("shingles"))
-    texts = texts.join(F.broadcast(every)).where(F.arrays_overlap("shingles", "every"))
-    # A window without any shingle of a notice holds none, so its bands aren't needed.
-    windows = (texts.select("doc_id", "shingles", "every", F.explode("widths").alias("width"))
-               .select("doc_id", "width", "shingles", "every",
-                       F.explode(F.expr("sequence(1, size(shingles), width div 2)")).alias("at"))
-               .select("doc_id", "width", "at", "every", F.expr("slice(shingles, at, width)").alias("window"))
-               .where(F.arrays_overlap("window", "every")).drop("every"))
+    rivals = _rivals(known, least)
+    by_width = known.groupBy("width").agg(F.array_distinct(F.flatten(F.collect_list("sought"))).alias("every"),
+                                          F.min(least * F.size("sought")).alias("fewest"))
+    # A window with fewer shingles than any notice needs holds none, so its bands aren't needed.
+    texts = (docs.select("doc_id", _shingles(F.col("text"), words).alias("shingles")).join(F.broadcast(by_width))
+             .select("doc_id", "width", "fewest", "shingles", F.array_intersect("shingles", "every").alias("known"))
+             .where(F.size("known") >= F.col("fewest")))
+    windows = (texts.select("*", F.explode(F.expr("sequence(1, size(shingles), width div 2)")).alias("at"))
+               .select("doc_id", "width", "at", "known", "fewest", F.expr("slice(shingles, at, width)").alias("window"))
+               .where(F.size(F.array_intersect("window", "known")) >= F.col("fewest")).drop("known", "fewest"))
     asked = known.select("license", "notice", "sought", "width", F.posexplode(_band_keys(F.col("sought"))).alias("band", "key"))
     met = (windows.withColumn("keys", _band_keys(F.col("window")))
            .select("doc_id", "width", "at", "window", F.posexplode("keys").alias("band", "key"))
            .join(asked, ["width", "band", "key"]))
     held = F.size(F.array_intersect("sought", "window")) / F.size("sought")
-    return (met.select("doc_id", "license", "notice", held.alias("containment")).where(F.col("containment") >= least)
-            .groupBy("doc_id", "license", "notice").agg(F.max("containment").alias("containment")))
+    best = (met.select("doc_id", "license", "notice", held.alias("containment")).where(F.col("containment") >= least)
+            .groupBy("doc_id", "license", "notice").agg(F.max("containment").alias("containment"))
+            .join(F.broadcast(rivals), "notice", "left"))
+    together = best.groupBy("doc_id").agg(F.collect_list(F.struct("license", "notice", "containment", "rivals")).alias("all"))
+
+    def beaten(one: Column) -> Column:
+        return F.exists("all", lambda other: F.coalesce(F.exists(one["rivals"], lambda rival: (
+            rival["notice"] == other["notice"]) & ((other["containment"] > one["containment"]) | (
+                rival["whole"] & (other["containment"] == one["containment"])))), F.lit(False)))
+
+    return (together.select("doc_id", F.explode(F.filter("all", lambda one: ~beaten(one))).alias("one"))
+            .select("doc_id", "one.license", "one.notice", "one.containment"))

@@ -137,6 +137,29 @@ def test_license_notices_are_found_inside_texts(spark, none):
     assert licenses.find_licenses(none, notices).count() == 0
 
 
+def test_licenses_with_similar_notices_are_told_apart(spark):
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
+    start = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    second = "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+             "promote products derived from this software without specific prior written permission. ")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    either = "BSD-2-Clause OR BSD-3-Clause"
+    cases = [(start + second + end, {either, "BSD-2-Clause"}), (start + second + third + end, {either, "BSD-3-Clause"}),
+             (header.format("General Public License", "3"), {"GPL-3.0-or-later"}),
+             (header.format("General Public License", "2"), {"GPL-2.0-or-later"}),
+             (header.format("Lesser General Public License", "2.1"), {"LGPL-2.1-or-later"}),
+             (header.format("Affero General Public License", "3"), {"AGPL-3.0-or-later"}),
+             ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+             ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+              "granted, provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"})]
+    docs = spark.createDataFrame([(i, f"{LONG} {text} {LONG}") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = licenses.find_licenses(docs, notices).collect()
+    assert [{row.license for row in found if row.doc_id == i} for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_quality_follows_the_text_and_empty_texts_follow_their_section(spark):
     good, bad = "Some plain words in a sentence, and more.", "a### b$$$ c%%% d&&& e***"
     rows = [(i, good if i % 4 else bad, "s", "x") for i in range(40)] + [(40, None, None, "x"), (41, "", "s", "x")]
