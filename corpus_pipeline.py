@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyroutes.llm import languages, near_copies, packing, passages, privacy, tokens
 from skyroutes.llm.queries import vocabulary
+from skyroutes.llm.rows import row_key
 from skyroutes.operators.lineage import ensure_checkpoint_dir
 
 #: What all stages but the last return.
@@ -33,9 +34,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near copies, the document with the smallest id."""
-    copies = near_copies.near_copies(docs).where("component_id < doc_id").select("doc_id")
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """Of every group of near copies, the document with the smallest id; ids may repeat."""
+    docs = docs.select(*COLUMNS, row_key().alias("row"))
+    groups = near_copies.near_copies(docs.select(F.col("row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = (groups.withColumnRenamed("doc_id", "row").join(docs.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(first.alias("row")))
+    return docs.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,10 +49,10 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Characters that a cut leaves incomplete go too.
     """
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = (passages.without_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
-           .select("doc_id", left.alias("left")))
+    cut = (passages.without_repeats(docs).where("n_removed > 0").dropDuplicates(["row"])
+           .select("row", left.alias("left")))
     text = F.coalesce("left", "text")
-    return (docs.select(*COLUMNS).join(cut, "doc_id", "left").withColumn("text", text)
+    return (docs.select(*COLUMNS, row_key().alias("row")).join(cut, "row", "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 

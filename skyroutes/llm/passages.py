@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroutes.llm.buffers import SubstringHashes, slices_of, text_bytes, text_slices
+from skyroutes.llm.rows import row_key
 
 #: Bytes of an anchor, of the texts on a shelf, and strings that are indexed together.
 ANCHOR, SHELF_BYTES, STRINGS_AT_ONCE = 20, 8 << 20, 32_768
@@ -170,7 +171,7 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def _shelf_parts(shelf: pa.Table) -> Iterator[pa.RecordBatch]:
-    for batch in shelf.select(["doc_id", "text"]).to_batches():
+    for batch in shelf.select(["doc_id", "text", "row"]).to_batches():
         yield from text_slices(batch, "text")
 
 
@@ -182,13 +183,14 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     on what is left of them, and never cross documents. A null text is empty;
     rows with equal ids don't remove each other's text, and a row with a null
     id is later than all others. Returns per row: ``doc_id``, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the other
-    bytes, end to end; a cut can fall inside a character).
+    ``n_removed``, ``n_spans`` (maximal removed runs), ``kept`` (the other
+    bytes, end to end; a cut can fall inside a character) and ``row``, the
+    ``row_key`` of the given row.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", row_key().alias("row"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shelves = -(-total // SHELF_BYTES) or 1
-    shelved = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shelves)).cast("int").alias("shelf"), "doc_id", "text")
+    shelved = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shelves)).cast("int").alias("shelf"), "doc_id", "text", "row")
     buckets = -(-total // (32 << 20)) or 1
 
     def split(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -294,10 +296,10 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             left = slices_of(runs.data[~gone], runs.ends - removed)
             out.append(pa.table({"doc_id": part.column("doc_id"), "n_bytes": np.diff(runs.ends),
                                  "n_removed": np.diff(removed), "n_spans": np.diff(spans),
-                                 "kept": left.cast(pa.binary())}))
+                                 "kept": left.cast(pa.binary()), "row": part.column("row")}))
         return pa.concat_tables(out) if out else pa.schema(
             {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
-             "kept": pa.binary()}).empty_table()
+             "kept": pa.binary(), "row": pa.int64()}).empty_table()
 
     marks = "shelf int, bucket int, marks array<int>"
     shared = (shelved.groupBy("shelf").applyInArrow(offer_anchors, marks)
@@ -307,7 +309,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     answers = (strings.repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(index, "shelf int, name long, holders array<long>"))
     return shelved.groupBy("shelf").cogroup(answers.groupBy("shelf")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row long")
 
 
 def _names(runs: AnchoredRuns, wanted: np.ndarray, length: int) -> np.ndarray:
