@@ -7,6 +7,7 @@ loop over characters or words in Python.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 512 << 10) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows holding about ``most_bytes`` of text each, or one longer row."""
     _, ends = text_bytes(batch.column(column))
     start = 0
@@ -57,6 +58,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64))
 
 
+def _all_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of the hash base and of its inverse."""
+    return tuple(np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base)]))
+                 for base in (_BASE, _BASE_INVERSE))
+
+
+_kept_powers = lru_cache(maxsize=1)(_all_powers)
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers; a worker keeps those for usual slices, and longer ones go after use."""
+    usual = 1 << 20
+    return _kept_powers(usual) if size <= usual else _all_powers(size)
+
+
 class SubstringHashes:
     """Hashes of any substring of a byte array in constant time.
 
@@ -65,16 +81,11 @@ class SubstringHashes:
     substrings have equal values wherever they stand.
     """
 
-    _powers = _back = np.ones(1, np.uint64)
-
     def __init__(self, data: np.ndarray) -> None:
-        if len(data) >= len(self._powers):
-            SubstringHashes._powers, SubstringHashes._back = (
-                np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(2 * len(data), base)]))
-                for base in (_BASE, _BASE_INVERSE))
+        powers, self._back = _powers(1 << len(data).bit_length())
         self._sums = np.zeros(len(data) + 1, np.uint64)
         terms = _BYTE_VALUES[data]
-        terms *= self._powers[:len(data)]
+        terms *= powers[:len(data)]
         np.cumsum(terms, out=self._sums[1:])
 
     def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

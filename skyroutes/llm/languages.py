@@ -30,7 +30,30 @@ _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
 
 
+def _parts(column: pa.Array, most_bytes: int = 512 << 10) -> Iterator[pa.Array]:
+    """The texts of ``column`` end to end in strings of about ``most_bytes``, cut where words end."""
+    data, _ = text_bytes(column)
+    breaks = np.append(np.flatnonzero(_LETTERS[data | 32] == 32), len(data))
+    start = 0
+    while start < len(data):
+        stop = int(breaks[min(np.searchsorted(breaks, start + most_bytes), len(breaks) - 1)])
+        yield pa.array([data[start:stop].tobytes().decode()])
+        start = stop
+
+
 def _gram_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_short_gram_counts``, in memory of bounded size for a single text of any length."""
+    if len(column) > 1 or column.nbytes < 1 << 20:
+        return _short_gram_counts(column)
+    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for part in _parts(column):
+        _, more, added = _short_gram_counts(part)
+        grams, at = np.unique(np.concatenate([grams, more]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, added]), len(grams)).astype(np.int64)
+    return np.zeros(len(grams), np.int64), grams, counts
+
+
+def _short_gram_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, n-gram and count of every distinct n-gram of every row, in order of row and n-gram."""
     data, ends = text_bytes(pc.utf8_lower(column))
     spaced = np.full(len(data) + len(ends), 32, np.uint8)

@@ -2,8 +2,9 @@
 
 Texts are cut before each space that follows a visible character. No match of
 the split pattern reaches across such a place, so the pieces can be encoded
-one by one and their ids put end to end. Most pieces of a text are words seen
-before; each is encoded once per worker while it stays in a bounded memory.
+one by one and their ids put end to end. Texts without spaces are cut at line ends
+and before Chinese commas and stops as well. Most pieces of a text are words
+seen before; each is encoded once per worker while it stays in a bounded memory.
 """
 
 from __future__ import annotations
@@ -23,18 +24,25 @@ from skyroutes.llm.buffers import slices_of, text_bytes, text_slices
 #: Split pattern of the byte-level vocabularies, as published with them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+#: Memory that a worker gives to remembered pieces before it starts afresh, and the longest piece that it remembers.
+REMEMBERED_BYTES, LONGEST_REMEMBERED = 32 << 20, 64
+#: About what one remembered piece takes besides its own bytes.
+ENTRY_BYTES = 180
+
+#: First bytes of the ideographs U+5000 to U+8FFF, which are all letters, and the UTF-8 bytes of three marks.
+IDEOGRAPHS, MARKS = (0xE5, 0xE8), ("、".encode(), "。".encode(), "，".encode())
 
 
 def safe_cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Row starts, places before a space that follows a visible character, and the end.
+    """Row starts, places where no match of the split pattern crosses, and the end.
 
-    The character before is known to be visible when it is ASCII above the
-    space, or when the first of its two or three bytes belongs to a block
+    Such places lie before a space or line end that follows a visible
+    character, and before a Chinese comma or stop that follows an ideograph.
+    The character before a space is known to be visible when it is ASCII above
+    the space, or when the first of its two or three bytes belongs to a block
     without any white space.
     """
-    spaces = np.flatnonzero(data == 32)
+    spaces = np.flatnonzero((data == 32) | (data == 10))
     spaces = spaces[spaces >= 3]
     before, second, third = data[spaces - 1], data[spaces - 2], data[spaces - 3]
     visible = ((before > 32) & (before < 127)) | (
@@ -43,9 +51,36 @@ def safe_cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[ends] = True
     cut[spaces[visible]] = True
+    for first, middle, last in MARKS:
+        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == middle) & (data[2:] == last))
+        marks = marks[marks >= 3]
+        cut[marks[(data[marks - 3] >= IDEOGRAPHS[0]) & (data[marks - 3] <= IDEOGRAPHS[1])]] = True
     return np.flatnonzero(cut)
 
 
+class Remembered[Value]:
+    """What a worker knows about short pieces of text; it forgets all when that takes too much memory."""
+
+    def __init__(self, learn: Callable[[list[bytes]], list[Value]]) -> None:
+        self._learn = learn
+        self._known: dict[bytes, Value] = {}
+        self._size = 0
+
+    def look_up(self, pieces: list[bytes]) -> list[Value]:
+        """The value of every piece; ``learn`` gives those of all new ones at once."""
+        known = self._known
+        new = [piece for piece in pieces if piece not in known]
+        fresh = dict(zip(new, self._learn(new), strict=True)) if new else {}
+        found = [fresh[piece] if piece in fresh else known[piece] for piece in pieces]
+        short = {piece: value for piece, value in fresh.items() if len(piece) <= LONGEST_REMEMBERED}
+        self._size += sum(map(len, short)) + ENTRY_BYTES * len(short)
+        if self._size > REMEMBERED_BYTES:
+            self._known, self._size = {}, 0
+        else:
+            known.update(short)
+        return found
+
+
 class PieceEncoder:
     """Encodes text columns piece by piece, remembering the ids of pieces.
 
@@ -56,20 +91,19 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[str], Sequence[int]]) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._codes = Remembered(self._learn)
         (self._tab,) = encode("\v")
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: list[bytes]) -> list[bytes]:
         joined = [piece for piece in pieces if b"\v" not in piece and not piece[-1:].isspace()]
         ids = np.array(self._encode((b"\v".join(joined) + b"\v").decode()), np.int32)
         stops = np.flatnonzero(ids == self._tab)
-        data, at = ids.tobytes(), 0
-        for piece, stop in zip(joined, (4 * stops).tolist(), strict=True):
-            self._known[piece] = data[at:stop]
+        data, at, learnt = ids.tobytes(), 0, {}
+        for piece, stop in zip(joined, (4 * stops).tolist(), strict=True) if joined else ():
+            learnt[piece] = data[at:stop]
             at = stop + 4
-        for piece in pieces:
-            if piece not in self._known:
-                self._known[piece] = np.array(self._encode(piece.decode()), np.int32).tobytes()
+        return [learnt[piece] if piece in learnt else np.array(self._encode(piece.decode()), np.int32).tobytes()
+                for piece in pieces]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column's texts end to end, and each row's start (plus the end)."""
@@ -78,13 +112,7 @@ class PieceEncoder:
             return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
         cuts = safe_cuts(data, ends)
         pieces = slices_of(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        known = self._known
-        if new := [piece for piece in distinct if piece not in known]:
-            self._learn(new)
-        codes = [known[piece] for piece in distinct]
+        codes = self._codes.look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         flat = np.frombuffer(b"".join(codes), np.int32)
         lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
         starts = np.cumsum(lengths) - lengths
