@@ -24,6 +24,7 @@ from skyroutes.llm import (
     privacy,
     quality,
     search,
+    token_counts,
     tokens,
     vectors,
 )
@@ -48,6 +49,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 1024 tokens."""
+    return token_counts.document_sizes(_documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), 1024)
+
+
 @F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """CRC-32 of each list of ids as little-endian unsigned 32-bit numbers."""
