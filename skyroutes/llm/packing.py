@@ -7,7 +7,7 @@ into full windows, so only their last pieces need a partner.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +16,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyroutes.llm.buffers import text_slices
+from skyroutes.llm.tokens import vocabulary_encoder
+
 #: Bytes of text whose pieces one task packs together, some thousand windows of 2048 tokens.
 TEXT_PER_TASK = 16 << 20
 
 
-def cut_documents(encoded: DataFrame, size: int, end_id: int | None = None, key: str = "doc_id",
-                  ids: str = "ids") -> DataFrame:
-    """Pieces of at most ``size`` ids: full windows and one shorter rest per document.
+def cut_documents(docs: DataFrame, vocabulary: str, size: int, end_id: int | None = None, key: str = "doc_id",
+                  text: str = "text", summary: Callable[[np.ndarray], int] | None = None) -> DataFrame:
+    """Texts as pieces of at most ``size`` token ids: full windows and one shorter rest per document.
 
-    ``end_id`` is put after each document's ids. Returns the key, ``start``
-    (ids of the document before the piece), ``length``, ``doc_tokens`` and the
-    piece's ``ids``. A document without any id gives no piece.
+    ``vocabulary`` is as for ``tokens.encode``; ``end_id`` is put after each
+    document's ids. Returns the key, ``start`` (ids of the document before the
+    piece), ``length``, ``doc_tokens`` and the piece's ``ids``. With
+    ``summary``, the whole number that it makes of a piece's ids comes back
+    instead of the ids. A document without any id gives no piece.
     """
-    whole = F.coalesce(F.col(ids), F.array().cast("array<int>"))
-    if end_id is not None:
-        whole = F.concat(whole, F.array(F.lit(end_id).cast("int")))
-    docs = encoded.select(F.col(key).alias(key), whole.alias("_whole"), F.size(whole).alias("_n")).where("_n > 0")
-    starts = F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(size)))
-    piece = F.slice("_whole", F.col("_start") + 1, F.lit(size))
-    return (docs.select(key, "_whole", "_n", starts.alias("_start"))
-            .select(key, F.col("_start").cast("long").alias("start"),
-                    F.least(F.lit(size), F.col("_n") - F.col("_start")).cast("long").alias("length"),
-                    F.col("_n").cast("long").alias("doc_tokens"), piece.alias("ids")))
+    make_encoder = vocabulary_encoder(vocabulary)
+    inputs = docs.select(F.col(key).alias(key), F.col(text).alias("_text"))
+    schema = T.StructType([inputs.schema[0], *(T.StructField(name, T.LongType()) for name in ("start", "length", "doc_tokens")),
+                           T.StructField("ids", T.LongType() if summary else T.ArrayType(T.IntegerType(), False))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = make_encoder()
+        for batch in batches:
+            for part in text_slices(batch, "_text"):
+                ids, starts = encoder.encode(part.column("_text"))
+                if end_id is not None:
+                    ids = np.insert(ids, starts[1:], end_id)
+                    starts = starts + np.arange(len(starts))
+                tokens = np.diff(starts)
+                pieces = -(-tokens // size)
+                row = np.repeat(np.arange(len(part)), pieces)
+                start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size
+                at = np.append(starts[row] + start, len(ids))
+                if summary:
+                    told = pa.array([summary(ids[a:b]) for a, b in zip(at.tolist(), at[1:].tolist())], pa.int64())
+                else:
+                    told = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(key).take(pa.array(row)), pa.array(start), pa.array(np.diff(at)), pa.array(tokens[row]), told],
+                    names=[key, "start", "length", "doc_tokens", "ids"])
+
+    return inputs.mapInArrow(run, schema)
 
 
 class OpenWindows:

@@ -10,10 +10,9 @@ from __future__ import annotations
 import os
 import zlib
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from skyroutes.llm import (
     languages,
@@ -54,18 +53,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.document_sizes(_documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), 1024)
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids as little-endian unsigned 32-bit numbers."""
-    return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4").tobytes()) for row in ids], pa.int64())
+def ids_crc32(ids: np.ndarray) -> int:
+    """CRC-32 of token ids as little-endian unsigned 32-bit numbers."""
+    return zlib.crc32(ids.astype("<u4").tobytes())
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of at most 2048 tokens; id 1 ends a document."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    encoded = tokens.encode(docs, vocabulary("byte_bpe_50k.tiktoken")).drop("text")
-    pieces = packing.cut_documents(encoded, 2048, end_id=1)
-    pieces = pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens")
+    pieces = packing.cut_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), 2048, end_id=1, summary=ids_crc32)
+    pieces = pieces.select("doc_id", "start", "length", F.col("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(pieces, 2048, packing.packing_tasks(docs), ["doc_id", "start"])
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +147,14 @@ def _tokenizer_encoder(description: bytes) -> PieceEncoder:
     return PieceEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
+def vocabulary_encoder(vocabulary: str) -> Callable[[], PieceEncoder]:
+    """What tasks call for the encoder of a vocabulary file of this process; its content travels with it."""
+    with open(vocabulary, "rb") as file:
+        content = file.read()
+    make = _rank_file_encoder if vocabulary.endswith(".tiktoken") else _tokenizer_encoder
+    return partial(make, content)
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of every text.
 
@@ -157,15 +165,13 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     special tokens included. A null or empty text has no ids. A column named
     like the new one is replaced; all others stay.
     """
-    with open(vocabulary, "rb") as file:
-        content = file.read()
-    make = _rank_file_encoder if vocabulary.endswith(".tiktoken") else _tokenizer_encoder
+    make_encoder = vocabulary_encoder(vocabulary)
     kept = [c for c in docs.columns if c != ids]
     inputs = docs.select(*kept) if text in kept else docs.select(*kept, F.col(text).alias(text))
     schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType(), False))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = make(content)
+        encoder = make_encoder()
         for batch in batches:
             for part in text_slices(batch, text):
                 values, starts = encoder.encode(part.column(text))

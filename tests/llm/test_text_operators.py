@@ -42,15 +42,20 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs, none, name):
 
 
 def test_packed_pieces_cover_every_document_without_gaps(docs, none):
-    encoded = tokens.encode(docs, vocabulary("byte_bpe_50k.tiktoken"))
-    packed = packing.pack(packing.cut_documents(encoded, 64, end_id=1), 64, 2, ["doc_id", "start"]).toPandas()
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    encoded = tokens.encode(docs, ranks)
+    packed = packing.pack(packing.cut_documents(docs, ranks, 64, end_id=1), 64, 2, ["doc_id", "start"]).toPandas()
     for row in encoded.collect():
         pieces = packed[packed.doc_id == row.doc_id].sort_values("start")
-        assert sum(map(list, pieces.ids), []) == [*row.ids, 1]
+        assert sum(map(list, pieces.ids), []) == [*row.ids, 1] and set(pieces.doc_tokens) == {len(row.ids) + 1}
+        assert pieces.start.tolist() == list(range(0, len(row.ids) + 1, 64))
+    sums = packing.cut_documents(docs, ranks, 64, end_id=1, summary=lambda ids: int(ids.sum())).toPandas()
+    assert sorted(zip(sums.doc_id, sums.start, sums.ids)) == sorted(zip(packed.doc_id, packed.start, packed.ids.map(sum)))
     for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
         assert sequence.length.sum() <= 64
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum().tolist()[:-1]]
-    empty = packing.cut_documents(tokens.encode(none, vocabulary("byte_bpe_50k.tiktoken")), 64)
+    assert packing.cut_documents(docs.where("text IS NULL OR text = ''"), ranks, 64).count() == 0
+    empty = packing.cut_documents(none, ranks, 64)
     assert packing.pack(empty, 64, 1, ["doc_id"]).count() == 0
 
 
