@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroutes.llm import languages, near_copies, packing, passages, privacy, tokens
+from skyroutes.llm import languages, near_copies, packing, passages, privacy
 from skyroutes.llm.queries import vocabulary
 from skyroutes.llm.rows import row_key
 from skyroutes.operators.lineage import ensure_checkpoint_dir
@@ -64,8 +64,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, each closed by id 1, in sequences of at most 2048."""
-    encoded = tokens.encode(docs.select("doc_id", "text"), vocabulary("byte_bpe_50k.tiktoken")).drop("text")
-    pieces = packing.cut_documents(encoded, 2048, end_id=1)
+    pieces = packing.cut_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), 2048, end_id=1)
     return packing.pack(pieces, 2048, packing.packing_tasks(docs), ["doc_id", "start"])
 
 
