@@ -106,22 +106,29 @@ def test_a_word_that_always_stands_by_an_address_discloses_it(spark):
     assert "Zebulon" not in clean[0].text and "[email]" in clean[0].text and clean[50].text == rows[50][1]
 
 
-def test_terms_of_values_seen_once_are_replaced(spark):
-    # Made-up names, with a made-up address and card number.
-    rows = [(i, "number and others") for i in range(90)]
-    rows += [(90, "Zebulon wrote from a@b.co"), (91, "number Quillon, born 1980, card 4111 1111 1111 1111")]
+def test_words_that_met_a_value_by_chance_stay(spark):
+    # Made-up sentences with made-up addresses; the second stands in ten copies.
+    first = "Yesterday gardeners planted seventeen magnificent rhododendrons behind the village church; write to a@b.co"
+    second = "Several curious travellers admired the enormous waterfall beneath ancient mountains before leaving; c@d.co"
+    rows = [(i, "number and others") for i in range(200)] + [(200, first)] + [(300 + i, second) for i in range(10)]
     clean = privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
-    assert clean[90].text.startswith("[term] ") and clean[91].text.startswith("number [term], ")
-    assert clean[0].text == rows[0][1]
+    assert clean[200].text == first.replace("a@b.co", "[email]")
+    assert {row.text for row in clean[201:]} == {second.replace("c@d.co", "[email]")}
 
 
 def test_disclosing_terms_are_replaced_wherever_they_stand(spark):
-    # A made-up name and address; two rows share an id.
-    rows = [(i, "number and others") for i in range(1000)]
-    rows += [(1000, "Zebulon a@b.co" + " and others" * 50 + " ZEBULON"), (1001, "others and Zebulon"), (1001, "and others")]
-    clean = privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert not any("zebulon" in row.text.lower() for row in clean)
+    # A made-up name, address and card number; two rows share an id, and the columns have names that the code uses too.
+    rows = [(i, "number and others, born with a card") for i in range(1000)]
+    rows += [(2000 + i, f"text{chr(97 + i)} Zebulon a@b.co" + " and others" * 50 + " ZEBULON") for i in range(8)]
+    rows += [(3000 + i, f"Quillon, born {1980 + i}, card 4111 1111 1111 1111") for i in range(20)]
+    rows += [(1001, "others and Zebulon"), (1001, "and others")]
+    docs = spark.createDataFrame([(*row, "kept", 1, 2.0) for row in rows],
+                                 "doc_id long, text string, `row` string, `found` int, `a.b` double")
+    clean = privacy.sanitise(docs).collect()
+    assert not any("zebulon" in row.text.lower() or "Quillon" in row.text for row in clean)
     assert sorted(row.text for row in clean if row.doc_id == 1001) == ["and others", "others and [term]"]
+    assert {row.text for row in clean if row.doc_id == 3001} == {", born 1981, card [card]"}
+    assert clean[0].asDict().keys() == set(docs.columns) and {row.row for row in clean} == {"kept"}
 
 
 def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark, none):
