@@ -19,16 +19,16 @@ documents is sent once per shelf.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyroutes.llm.buffers import SubstringHashes, slices_of, text_bytes, text_slices
-from skyroutes.llm.rows import row_key
 
 #: Bytes of an anchor, of the texts on a shelf, and strings that are indexed together.
 ANCHOR, SHELF_BYTES, STRINGS_AT_ONCE = 20, 8 << 20, 32_768
@@ -171,11 +171,11 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def _shelf_parts(shelf: pa.Table) -> Iterator[pa.RecordBatch]:
-    for batch in shelf.select(["doc_id", "text", "row"]).to_batches():
+    for batch in shelf.to_batches():
         yield from text_slices(batch, "text")
 
 
-def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 50, carried: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts in an earlier document.
 
     ``docs`` has ``doc_id`` and ``text``; earlier means a smaller id, and
@@ -184,13 +184,14 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     rows with equal ids don't remove each other's text, and a row with a null
     id is later than all others. Returns per row: ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs), ``kept`` (the other
-    bytes, end to end; a cut can fall inside a character) and ``row``, the
-    ``row_key`` of the given row.
+    bytes, end to end; a cut can fall inside a character) and the ``carried``
+    columns of the given row, in that order.
     """
-    docs = docs.select("doc_id", "text", row_key().alias("row"))
+    extra = {f"carried_{k}": name for k, name in enumerate(carried)}
+    docs = docs.select("doc_id", "text", *(F.col(f"`{name}`").alias(alias) for alias, name in extra.items()))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shelves = -(-total // SHELF_BYTES) or 1
-    shelved = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shelves)).cast("int").alias("shelf"), "doc_id", "text", "row")
+    shelved = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shelves)).cast("int").alias("shelf"), "*")
     buckets = -(-total // (32 << 20)) or 1
 
     def split(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -296,10 +297,10 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             left = slices_of(runs.data[~gone], runs.ends - removed)
             out.append(pa.table({"doc_id": part.column("doc_id"), "n_bytes": np.diff(runs.ends),
                                  "n_removed": np.diff(removed), "n_spans": np.diff(spans),
-                                 "kept": left.cast(pa.binary()), "row": part.column("row")}))
+                                 "kept": left.cast(pa.binary())} | {alias: part.column(alias) for alias in extra}))
         return pa.concat_tables(out) if out else pa.schema(
             {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
-             "kept": pa.binary(), "row": pa.int64()}).empty_table()
+             "kept": pa.binary()} | {alias: shelf.schema.field(alias).type for alias in extra}).empty_table()
 
     marks = "shelf int, bucket int, marks array<int>"
     shared = (shelved.groupBy("shelf").applyInArrow(offer_anchors, marks)
@@ -308,8 +309,10 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         repeated_strings, "anchor long, shelf int, string binary, first long, last long")
     answers = (strings.repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(index, "shelf int, name long, holders array<long>"))
-    return shelved.groupBy("shelf").cogroup(answers.groupBy("shelf")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row long")
+    counts = [T.StructField(name, T.LongType()) for name in ("doc_id", "n_bytes", "n_removed", "n_spans")]
+    schema = T.StructType([*counts, T.StructField("kept", T.BinaryType()), *docs.schema.fields[2:]])
+    left = shelved.groupBy("shelf").cogroup(answers.groupBy("shelf")).applyInArrow(remove, schema)
+    return left.toDF(*left.columns[:5], *extra.values())
 
 
 def _names(runs: AnchoredRuns, wanted: np.ndarray, length: int) -> np.ndarray:

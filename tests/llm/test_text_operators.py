@@ -66,7 +66,8 @@ def test_near_copies_are_the_groups_of_similar_texts(docs, none):
 
 
 def test_repeated_passages_equal_a_search_of_all_windows(docs, none):
-    seen, found = set(), {row.doc_id: row for row in passages.without_repeats(docs).collect()}
+    found = {row.doc_id: row for row in passages.without_repeats(docs, carried=["ids"]).collect()}
+    seen = set()
     for number, text in enumerate(TEXTS):
         data = (text or "").encode()
         windows = [data[i:i + 50] for i in range(len(data) - 49)]
@@ -74,7 +75,7 @@ def test_repeated_passages_equal_a_search_of_all_windows(docs, none):
         seen.update(windows)
         row = found[number]
         assert bytes(row.kept) == bytes(b for i, b in enumerate(data) if i not in gone)
-        assert (row.n_bytes, row.n_removed) == (len(data), len(gone))
+        assert (row.n_bytes, row.n_removed, row.ids) == (len(data), len(gone), "clash")
         assert row.n_spans == sum(i - 1 not in gone for i in gone)
     assert passages.without_repeats(none).count() == 0
 
