@@ -46,13 +46,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without the passages of 50 bytes or more that earlier documents hold.
 
-    Characters that a cut leaves incomplete go too.
+    Characters that a cut leaves incomplete go too, and a null text becomes empty.
     """
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = (passages.without_repeats(docs).where("n_removed > 0").dropDuplicates(["row"])
-           .select("row", left.alias("left")))
-    text = F.coalesce("left", "text")
-    return (docs.select(*COLUMNS, row_key().alias("row")).join(cut, "row", "left").withColumn("text", text)
+    whole = F.col("kept").cast("string")
+    valid = F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))
+    cut = passages.without_repeats(docs, carried=["lang", "source"])
+    return (cut.withColumn("text", F.when(F.col("n_removed") > 0, valid).otherwise(whole))
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
