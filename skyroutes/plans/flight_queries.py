@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroutes.functions.columns import FLIGHT_KEY
-from skyroutes.operators import approx, punctuality, traffic
+from skyroutes.operators import approx, punctuality, schedules, traffic
 from skyroutes.plans.tables import airports, carriers, flights, raw_flight_lines
 from skyroutes.sources.flights import current_deliveries, latest_deliveries, parse_flight_lines
 
@@ -406,3 +406,48 @@ SELECT dimension, value, count(*) AS flights, count(*) FILTER (Cancelled = 1) AS
        CAST(coalesce(sum(LateAircraftDelay), 0) AS BIGINT) AS late_aircraft_minutes
 FROM views WHERE value IS NOT NULL GROUP BY dimension, value
 """
+
+
+def _scheduled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current flights with only the columns that a question needs."""
+    return latest_deliveries(flights(spark, data_dir).select(*FLIGHT_KEY, "load_ts", *columns), "load_ts")
+
+
+def one_stop_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-day connections of 45 to 180 minutes between airports without a direct flight."""
+    return schedules.one_stop_connections(_scheduled(spark, data_dir, "Dest", "CRSDepTime", "CRSArrTime"))
+
+
+# One record per flight in SQL, the one with the latest delivery.
+CURRENT_FLIGHTS_CTE = """
+WITH cur AS (
+  SELECT * FROM flights QUALIFY row_number() OVER (
+    PARTITION BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin ORDER BY load_ts DESC NULLS LAST) = 1)"""
+
+ONE_STOP_CONNECTIONS_SQL = CURRENT_FLIGHTS_CTE + """,
+timed AS (SELECT *, CRSDepTime // 100 * 60 + CRSDepTime % 100 AS dep, CRSArrTime // 100 * 60 + CRSArrTime % 100 AS arr FROM cur)
+SELECT a.Origin AS src, a.Dest AS via, b.Dest AS dst, count(*) AS connections, CAST(min(b.dep - a.arr) AS INTEGER) AS min_wait
+FROM timed a JOIN timed b ON a.Year = b.Year AND a.Month = b.Month AND a.DayofMonth = b.DayofMonth AND a.Dest = b.Origin
+WHERE a.CRSArrTime >= a.CRSDepTime AND b.dep - a.arr BETWEEN 45 AND 180
+  AND a.Origin <> a.Dest AND b.Origin <> b.Dest AND a.Origin <> b.Dest
+  AND NOT EXISTS (SELECT 1 FROM cur d WHERE d.Origin = a.Origin AND d.Dest = b.Dest)
+GROUP BY ALL
+"""
+
+
+def aircraft_rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that leave from another airport than the one their aircraft last reached."""
+    return schedules.rotation_breaks(_scheduled(spark, data_dir, "Dest", "CRSDepTime", "TailNum", "Cancelled", "Diverted"))
+
+
+AIRCRAFT_ROTATION_BREAKS_SQL = CURRENT_FLIGHTS_CTE + """,
+flown AS (
+  SELECT *, TRY_CAST(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE) AS day FROM cur
+  WHERE TailNum NOT IN ('0', 'UNKNOW') AND CRSDepTime IS NOT NULL AND coalesce(Cancelled, 0) <> 1),
+sequences AS (
+  SELECT *, lag(Dest) OVER w AS last_airport, lag(day) OVER w AS last_day, lag(Diverted) OVER w AS last_diverted
+  FROM flown WHERE day IS NOT NULL
+  WINDOW w AS (PARTITION BY TailNum ORDER BY day, CRSDepTime, UniqueCarrier NULLS FIRST, FlightNum NULLS FIRST, Origin NULLS FIRST))
+SELECT TailNum AS tail_num, day, UniqueCarrier AS carrier, FlightNum AS flight_num, Origin AS airport, last_airport, last_day
+FROM sequences WHERE coalesce(last_diverted, 0) <> 1 AND upper(trim(Origin)) <> upper(trim(last_airport))
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroutes.operators import algorithms, graph, triangles
+from skyroutes.operators import algorithms, graph, paths, triangles
 from skyroutes.plans.tables import flights
 
 
@@ -272,3 +272,13 @@ TEMPORAL_TRIANGLES_SQL = TRIANGLE_LEGS_CTE + """
 SELECT a, b, c, ab_date, bc_date, ca_date, ab_distance, bc_distance, ca_distance
 FROM (SELECT *, unnest(range(copies)) AS copy_no FROM matches)
 """
+
+
+def airport_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest flights from each airport to every other that it can reach."""
+    return paths.hops(airport_graph(spark, data_dir))
+
+
+def airport_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each airport matters as a stopover: its share of the shortest ways between all others."""
+    return paths.betweenness(airport_graph(spark, data_dir))
