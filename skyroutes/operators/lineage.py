@@ -48,7 +48,7 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     Adaptive execution sizes partitions by the bytes it has seen, so a small
     input to an ``explode`` or a many-to-many join lands in one or two tasks
     even when its output is hundreds of times larger. Repartitioning to the
-    default parallelism by the keys the next join or window uses spreads the
-    fan-out, and that partitioning is reused, so it adds no later shuffle.
+    session's number of shuffle partitions by the keys the next join or window uses
+    spreads the fan-out, and that partitioning is reused, so it adds no later shuffle.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
