@@ -27,6 +27,24 @@ def test_similar_vectors_are_linked_within_their_label(spark):
     assert vectors.similar_vectors(table.limit(0), 0.98).count() == 0
 
 
+def test_links_are_found_though_all_vectors_share_a_direction(spark):
+    random = np.random.default_rng(7)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    shared = unit(random.normal(size=(1, 64)))
+    base = unit(0.9 * shared + np.sqrt(1 - 0.9**2) * unit(random.normal(size=(1500, 64))))
+    aside = random.normal(size=base.shape)
+    aside = unit(aside - (aside * base).sum(1, keepdims=True) * base)
+    near = 0.981 * base + np.sqrt(1 - 0.981**2) * aside
+    rows = [(i, v.tolist(), 1) for i, v in enumerate([*base, *near])] + [(9000 + i, base[0].tolist(), 1) for i in range(50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(table, 0.98).collect()}
+    assert np.mean([got[1500 + i][0] > 0 for i in range(1500)]) >= 0.9
+    assert got[9000][1] == 0 and got[9000][0] == got[0][0] >= 50
+
+
 def test_top_k_equals_brute_force(spark):
     table = spark.createDataFrame(rows(), "vec_id long, embedding array<float>, label int")
     table = table.where(search.usable("embedding"))
