@@ -10,7 +10,9 @@ To spread the collection over tasks, each window of ``length`` bytes is named
 after its anchor, the substring of ANCHOR bytes with the smallest hash. Equal
 windows have equal anchors, so strings made of the windows around one anchor
 can be indexed apart from all others, and take few rounds. Anchors that occur
-in one document only are left out.
+in one document only are left out. Where one phrase stands in very many
+different surroundings, its anchor would gather too many strings; their windows
+then go each to a place of its own, by its hash.
 
 Documents are kept on shelves, groups of bounded size chosen by the hash of
 their id. Shelves exchange distinct anchors and strings, so a passage in many
@@ -24,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,9 @@ from skyroutes.llm.buffers import SubstringHashes, slices_of, text_bytes, text_s
 #: Bytes of an anchor, of the texts on a shelf, and strings that are indexed together.
 ANCHOR, SHELF_BYTES, STRINGS_AT_ONCE = 20, 8 << 20, 32_768
 
+#: About how many different strings one anchor may gather, and the fewest on a shelf that are counted as more than one.
+BUSY_STRINGS, COUNTED_STRINGS = 8_192, 4
+
 #: Id of a document without one, which counts as later than all others.
 _LAST = 2**63 - 1
 
@@ -175,7 +181,31 @@ def _shelf_parts(shelf: pa.Table) -> Iterator[pa.RecordBatch]:
         yield from text_slices(batch, "text")
 
 
-def without_repeats(docs: DataFrame, length: int = 50, carried: Sequence[str] = ()) -> DataFrame:
+def _window_starts(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The start of every window of runs of windows."""
+    return np.repeat(start - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
+
+
+def _known_windows(runs: AnchoredRuns, names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start of every window whose hash is among the ordered ``names``, and the place of its name."""
+    hashes = runs.hashes.all_of_length(length)
+    mask = np.uint64((1 << 20) - 1)
+    possible = np.zeros(1 << 20, bool)
+    possible[names & mask] = True
+    starts = np.flatnonzero(possible[hashes & mask])
+    starts = starts[_is_in(hashes[starts], names)]
+    starts = starts[starts + length <= runs.ends[np.searchsorted(runs.ends, starts, "right")]]
+    return starts, np.searchsorted(names, hashes[starts])
+
+
+def _lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
+    """Lists of the ``values`` of each of ``count`` owners; owners are in order."""
+    starts = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(starts), pa.array(values))
+
+
+def without_repeats(docs: DataFrame, length: int = 50, carried: Sequence[str] = (),
+                    busy_strings: int = BUSY_STRINGS) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts in an earlier document.
 
     ``docs`` has ``doc_id`` and ``text``; earlier means a smaller id, and
@@ -199,23 +229,33 @@ def without_repeats(docs: DataFrame, length: int = 50, carried: Sequence[str] =
         return ((anchors >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32), anchors.astype(np.uint32).view(np.int32)
 
     def offer_anchors(shelf: pa.Table) -> pa.Table:
-        anchors = [anchored_runs(part.column("text"), length).anchor for part in _shelf_parts(shelf)]
-        bucket, mark = split(np.unique(np.concatenate(anchors)))
+        parts = [anchored_runs(part.column("text"), length) for part in _shelf_parts(shelf)]
+        anchors = np.concatenate([runs.anchor for runs in parts])
+        names = np.concatenate([_names(runs, np.arange(len(runs.start)), length) for runs in parts])
+        anchors, strings = np.unique(anchors[np.unique(names, return_index=True)[1]], return_counts=True)
+        bucket, mark = split(anchors)
         order = np.argsort(bucket, kind="stable")
-        bucket, mark = bucket[order], mark[order]
-        present, starts = np.unique(bucket, return_index=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(mark)).astype(np.int32)), pa.array(mark))
+        present, owners = np.unique(bucket[order], return_inverse=True)
+        mark, strings = mark[order], strings[order].astype(np.int32)
+        many = strings >= COUNTED_STRINGS
         return pa.table({"shelf": pa.array(np.full(len(present), shelf["shelf"][0].as_py(), np.int32)),
-                         "bucket": pa.array(present), "marks": lists})
+                         "bucket": pa.array(present), "marks": _lists(mark, owners, len(present)),
+                         "varied": _lists(mark[many], owners[many], len(present)),
+                         "strings": _lists(strings[many], owners[many], len(present))})
 
     def shared_anchors(bucket: pa.Table) -> pa.Table:
-        lists = bucket["marks"].combine_chunks()
-        marks, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-        owners = np.repeat(np.arange(len(sizes)), sizes)
+        def flat(column: str) -> tuple[np.ndarray, np.ndarray]:
+            lists = bucket[column].combine_chunks()
+            return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+        (marks, owners), (varied, _), (strings, _) = flat("marks"), flat("varied"), flat("strings")
+        known, shelves = np.unique(marks, return_counts=True)
+        np.add.at(shelves, np.searchsorted(known, varied), strings - 1)
         shared = _is_in(marks, _repeated(marks, owners))
-        left = np.concatenate([[0], np.cumsum(np.bincount(owners[shared], minlength=len(sizes)))])
+        busy = shared & _is_in(marks, known[shelves > busy_strings])
         return pa.table({"shelf": bucket["shelf"], "bucket": bucket["bucket"],
-                         "marks": pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), pa.array(marks[shared]))})
+                         "marks": _lists(marks[shared], owners[shared], len(bucket)),
+                         "busy": _lists(marks[busy], owners[busy], len(bucket))})
 
     def repeated_strings(shelf: pa.Table, shared: pa.Table) -> pa.Table:
         parts = [(part, anchored_runs(part.column("text"), length)) for part in _shelf_parts(shelf)]
@@ -226,29 +266,42 @@ def without_repeats(docs: DataFrame, length: int = 50, carried: Sequence[str] =
         before = np.cumsum([0, *(len(part) for part, _ in parts)])
         within = _repeated(np.concatenate([runs.anchor for _, runs in parts]),
                            np.concatenate([runs.row + at for (_, runs), at in zip(parts, before)]))
-        across = np.sort(np.concatenate([np.zeros(0, np.int64), *(
+        across, busy = (np.sort(np.concatenate([np.zeros(0, np.int64), *(
             (np.int64(b) << 32) | m.values.to_numpy().view(np.uint32).astype(np.int64)
-            for b, m in zip(shared["bucket"].to_pylist(), shared["marks"]) if len(m))]))
+            for b, m in zip(shared["bucket"].to_pylist(), shared[column]) if len(m))])) for column in ("marks", "busy"))
+        number = shelf["shelf"][0].as_py()
         tables = []
+
+        def offer(anchors: np.ndarray, strings: pa.Array, which: np.ndarray, ids: np.ndarray) -> None:
+            """Strings with their earliest and latest document; ``which`` tells the string of each id."""
+            first, last = np.full(len(anchors), _LAST), np.full(len(anchors), -2**63)
+            np.minimum.at(first, which, ids)
+            np.maximum.at(last, which, ids)
+            tables.append(pa.table([anchors.view(np.int64), np.full(len(anchors), number, np.int32), strings, first, last],
+                                   schema=schema))
+
         for part, runs in parts:
             bucket, mark = split(runs.anchor)
             named = (bucket.astype(np.int64) << 32) | mark.view(np.uint32).astype(np.int64)
-            wanted = np.flatnonzero(_is_in(runs.anchor, within) | _is_in(named, across))
-            ids = part.column("doc_id").fill_null(_LAST).to_numpy()[runs.row[wanted]]
+            crowded = _is_in(named, busy)
+            wanted = np.flatnonzero((_is_in(runs.anchor, within) | _is_in(named, across)) & ~crowded)
+            ids = part.column("doc_id").fill_null(_LAST).to_numpy()
             _, one, which = np.unique(_names(runs, wanted, length), return_index=True, return_inverse=True)
-            first, last = np.full(len(one), _LAST), np.full(len(one), -2**63)
-            np.minimum.at(first, which, ids)
-            np.maximum.at(last, which, ids)
-            tables.append(pa.table([runs.anchor[wanted[one]].view(np.int64),
-                                    np.full(len(one), shelf["shelf"][0].as_py(), np.int32),
-                                    _strings(runs, wanted[one], length).cast(pa.binary()), first, last], schema=schema))
+            offer(runs.anchor[wanted[one]], _strings(runs, wanted[one], length).cast(pa.binary()), which, ids[runs.row[wanted]])
+            if crowded.any():
+                starts = _window_starts(runs.start[crowded], runs.windows[crowded])
+                hashes, which = np.unique(runs.hashes.of(starts, starts + length), return_inverse=True)
+                # A window without its text stands for itself alone.
+                offer(hashes, pa.array([b""]).take(pa.array(np.zeros(len(hashes), np.int64))), which,
+                      np.repeat(ids[runs.row[crowded]], runs.windows[crowded]))
         return pa.concat_tables(tables)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _whole_anchors(batches):
             strings = run["string"].combine_chunks()
             data, ends = text_bytes(strings)
-            names = SubstringHashes(data).of(ends[:-1], ends[1:])
+            window = np.diff(ends) == 0
+            names = np.where(window, run["anchor"].to_numpy().view(np.uint64), SubstringHashes(data).of(ends[:-1], ends[1:]))
             first = run["first"].to_numpy()
             anchors = np.unique(run["anchor"].to_numpy(), return_inverse=True)[1]
             _, one, which = np.unique(names, return_index=True, return_inverse=True)
@@ -266,11 +319,15 @@ def without_repeats(docs: DataFrame, length: int = 50, carried: Sequence[str] =
             useful = np.flatnonzero(np.minimum.reduceat(holders, starts)[which] < run["last"].to_numpy())
             lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(holders)).astype(np.int32)), pa.array(holders))
             yield pa.RecordBatch.from_arrays([run["shelf"].combine_chunks().take(pa.array(useful)),
-                                              pa.array(names[useful].view(np.int64)),
-                                              lists.take(pa.array(which[useful]))], names=["shelf", "name", "holders"])
+                                              pa.array(names[useful].view(np.int64)), lists.take(pa.array(which[useful])),
+                                              pa.array(window[useful])], names=["shelf", "name", "holders", "window"])
 
     def remove(shelf: pa.Table, answers: pa.Table) -> pa.Table:
         out = []
+        alone = answers.filter(answers["window"])
+        window_names, order = np.unique(alone["name"].to_numpy().view(np.uint64), return_index=True)
+        window_holders = alone["holders"].combine_chunks().flatten().to_numpy()[order]
+        answers = answers.filter(pc.invert(answers["window"]))
         names, order = np.unique(answers["name"].to_numpy().view(np.uint64), return_index=True)
         lists = answers["holders"].combine_chunks().take(pa.array(order))
         holders, first = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
@@ -286,6 +343,10 @@ def without_repeats(docs: DataFrame, length: int = 50, carried: Sequence[str] =
             earlier = (holders[np.repeat(first[answer], windows) + np.where(varied, step, 0)]
                        < np.repeat(ids[runs.row[hit]], windows)) if len(hit) else np.zeros(0, bool)
             starts = (np.repeat(runs.start[hit], windows) + step)[earlier]
+            if len(window_names):
+                known, answer = _known_windows(runs, window_names, length)
+                row = np.searchsorted(runs.ends, known, "right") - 1
+                starts = np.concatenate([starts, known[window_holders[answer] < ids[row]]])
             change = np.zeros(len(runs.data) + 1, np.int32)
             change[starts] += 1
             change[starts + length] -= 1
@@ -302,13 +363,13 @@ def without_repeats(docs: DataFrame, length: int = 50, carried: Sequence[str] =
             {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
              "kept": pa.binary()} | {alias: shelf.schema.field(alias).type for alias in extra}).empty_table()
 
-    marks = "shelf int, bucket int, marks array<int>"
-    shared = (shelved.groupBy("shelf").applyInArrow(offer_anchors, marks)
-              .groupBy("bucket").applyInArrow(shared_anchors, marks).where(F.size("marks") > 0))
+    offered = "shelf int, bucket int, marks array<int>, varied array<int>, strings array<int>"
+    shared = (shelved.groupBy("shelf").applyInArrow(offer_anchors, offered).groupBy("bucket")
+              .applyInArrow(shared_anchors, "shelf int, bucket int, marks array<int>, busy array<int>").where(F.size("marks") > 0))
     strings = shelved.groupBy("shelf").cogroup(shared.groupBy("shelf")).applyInArrow(
         repeated_strings, "anchor long, shelf int, string binary, first long, last long")
     answers = (strings.repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(index, "shelf int, name long, holders array<long>"))
+               .mapInArrow(index, "shelf int, name long, holders array<long>, window boolean"))
     counts = [T.StructField(name, T.LongType()) for name in ("doc_id", "n_bytes", "n_removed", "n_spans")]
     schema = T.StructType([*counts, T.StructField("kept", T.BinaryType()), *docs.schema.fields[2:]])
     left = shelved.groupBy("shelf").cogroup(answers.groupBy("shelf")).applyInArrow(remove, schema)

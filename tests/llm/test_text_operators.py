@@ -1,6 +1,7 @@
 """Operators on texts against plain versions of the same rules, on small rows made up for these tests."""
 
 import os
+import random
 import re
 
 import pytest
@@ -65,10 +66,11 @@ def test_near_copies_are_the_groups_of_similar_texts(docs, none):
     assert near_copies.near_copies(none).count() == 0
 
 
-def test_repeated_passages_equal_a_search_of_all_windows(docs, none):
-    found = {row.doc_id: row for row in passages.without_repeats(docs, carried=["ids"]).collect()}
+def check_repeats(rows, found):
+    """Compare the operator's rows with a search of all windows of ``rows``, pairs of id and text in order of id."""
+    found = {row.doc_id: row for row in found.collect()}
     seen = set()
-    for number, text in enumerate(TEXTS):
+    for number, text in rows:
         data = (text or "").encode()
         windows = [data[i:i + 50] for i in range(len(data) - 49)]
         gone = {i + k for i, window in enumerate(windows) if window in seen for k in range(50)}
@@ -77,9 +79,26 @@ def test_repeated_passages_equal_a_search_of_all_windows(docs, none):
         assert bytes(row.kept) == bytes(b for i, b in enumerate(data) if i not in gone)
         assert (row.n_bytes, row.n_removed, row.ids) == (len(data), len(gone), "clash")
         assert row.n_spans == sum(i - 1 not in gone for i in gone)
+
+
+@pytest.mark.parametrize("busy_strings", [1, passages.BUSY_STRINGS])
+def test_repeated_passages_equal_a_search_of_all_windows(docs, none, busy_strings):
+    check_repeats(list(enumerate(TEXTS)), passages.without_repeats(docs, carried=["ids"], busy_strings=busy_strings))
     assert passages.without_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("busy_strings", [1, 40, passages.BUSY_STRINGS])
+def test_a_phrase_in_many_surroundings(spark, monkeypatch, busy_strings):
+    monkeypatch.setattr(passages, "SHELF_BYTES", 20_000)
+    pick = random.Random(2)
+    sides = ["".join(pick.choices("abcdefgh ", k=pick.choice([10, 60]))) for _ in range(12)]
+    texts = ["".join(pick.choices("ijklmnop ", k=pick.randrange(90))) + pick.choice(sides)
+             + "a phrase that stands in nearly all texts" + pick.choice(sides) + "".join(pick.choices("qrst ", k=30)) for _ in range(900)]
+    rows = list(enumerate(texts))
+    table = spark.createDataFrame([(i, text, "clash") for i, text in rows], "doc_id long, text string, ids string")
+    check_repeats(rows, passages.without_repeats(table, carried=["ids"], busy_strings=busy_strings))
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
