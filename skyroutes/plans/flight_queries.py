@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroutes.functions.columns import FLIGHT_KEY
-from skyroutes.operators import approx, punctuality, schedules, traffic
+from skyroutes.operators import approx, punctuality, schedules, traffic, trips
 from skyroutes.plans.tables import airports, carriers, flights, raw_flight_lines
 from skyroutes.sources.flights import current_deliveries, latest_deliveries, parse_flight_lines
 
@@ -451,3 +451,25 @@ sequences AS (
 SELECT TailNum AS tail_num, day, UniqueCarrier AS carrier, FlightNum AS flight_num, Origin AS airport, last_airport, last_day
 FROM sequences WHERE coalesce(last_diverted, 0) <> 1 AND upper(trim(Origin)) <> upper(trim(last_airport))
 """
+
+
+def earliest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and pair of airports the earliest scheduled arrival of a trip with any number of changes."""
+    return trips.earliest_arrivals(_scheduled(spark, data_dir, "Dest", "CRSDepTime", "CRSArrTime"))
+
+
+EARLIEST_TRIPS_SQL = """
+WITH RECURSIVE legs AS (
+  SELECT DISTINCT TRY_CAST(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE) AS day, Origin AS a, Dest AS b,
+         CRSDepTime // 100 * 60 + CRSDepTime % 100 AS leaves, CRSArrTime // 100 * 60 + CRSArrTime % 100 AS lands
+  FROM (SELECT * FROM flights QUALIFY row_number() OVER (
+          PARTITION BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin ORDER BY load_ts DESC) = 1)
+  WHERE CRSArrTime >= CRSDepTime),
+trips AS (
+  SELECT day, a AS src, b AS dst, lands, 1 AS flights FROM legs WHERE day IS NOT NULL
+  UNION
+  SELECT t.day, t.src, l.b, l.lands, t.flights + 1
+  FROM trips t JOIN legs l ON l.day = t.day AND l.a = t.dst AND l.leaves >= t.lands + 45)
+SELECT day, src, dst, min(lands) // 60 * 100 + min(lands) % 60 AS arrival, arg_min(flights, (lands, flights)) AS flights
+FROM trips WHERE src <> dst GROUP BY day, src, dst
+"""

@@ -28,7 +28,7 @@ def _norm(v):
             return (0, "")
         return (1, round(v, 9))
     if hasattr(v, "isoformat"):
-        return (1, v.isoformat()[:10])
+        return (1, v.isoformat().removesuffix("T00:00:00"))
     if isinstance(v, (int,)) or type(v).__name__.startswith(("int", "uint")):
         return (1, float(int(v)))
     return (1, str(v))
