@@ -4,18 +4,21 @@ Texts are read through overlapping windows of word shingles. A window and a
 notice that share the smallest value of any of many hash functions are
 compared exactly: the share of the notice's shingles that the window holds.
 
-Covered are MIT, ISC, BSD-2-Clause, BSD-3-Clause, Apache-2.0, MPL-2.0, GPL 2 and
-3, LGPL 2, 2.1 and 3, AGPL 3, CC0 1.0, the six Creative Commons 4.0 licenses and
-the Unlicense. Long licenses are known by their standard header and by the
-title and opening of their text, which tell them from licenses that share most
-of their terms.
+``find_licenses`` looks for notices: MIT, ISC, BSD-2-Clause, BSD-3-Clause,
+Apache-2.0, MPL-2.0, GPL 2 and 3, LGPL 2, 2.1 and 3, AGPL 3, CC0 1.0, the six
+Creative Commons 4.0 licenses and the Unlicense. ``find_license_texts`` looks for
+any part of a license's text, with or without its title; the folder
+``license_texts`` holds those of Apache-2.0, Artistic 1.0, BSD-3-Clause, CC0 1.0,
+GFDL 1.2 and 1.3, GPL 1 to 3, LGPL 2, 2.1 and 3, and MPL 1.1 and 2.0.
 
 Everything is a DataFrame expression; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyroutes.operators.lineage import materialize
@@ -24,6 +27,10 @@ from skyroutes.operators.lineage import materialize
 #: its window, so one that is there in full misses all bands once in 10,000 times.
 BANDS = 32
 
+#: Hash functions for license texts. A window that holds four fifths of a part of
+#: the text misses all of them once in 6,000 times, one that equals it never.
+TEXT_BANDS = 8
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -85,9 +92,9 @@ def _shingles(text: Column, words: int) -> Column:
         lambda at: F.xxhash64(F.slice(all_words, at, F.lit(words))))))[0]
 
 
-def _band_keys(shingles: Column) -> Column:
+def _band_keys(shingles: Column, bands: int = BANDS) -> Column:
     """Smallest value of each hash function over an array of shingles."""
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)),
+    return F.transform(F.sequence(F.lit(1), F.lit(bands)),
                        lambda band: F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle, band))))
 
 
@@ -141,3 +148,55 @@ def find_licenses(docs: DataFrame, notices: DataFrame, words: int = 5, least: fl
 
     return (together.select("doc_id", F.explode(F.filter("all", lambda one: ~beaten(one))).alias("one"))
             .select("doc_id", "one.license", "one.notice", "one.containment"))
+
+
+def whole_texts(spark: SparkSession) -> DataFrame:
+    """``license`` and ``text`` of the licenses whose texts come with this package."""
+    folder = Path(__file__).with_name("license_texts")
+    return spark.createDataFrame([(path.stem, path.read_text("utf-8")) for path in sorted(folder.glob("*.txt"))],
+                                 "license string, text string")
+
+
+def _windows(shingles: str, width: int, step: int) -> Column:
+    """Windows of ``width`` shingles, one every ``step``; the last may be shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(shingles) - (width - step), F.lit(1)), F.lit(step))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice(shingles, at, width).alias("window")))
+
+
+def find_license_texts(docs: DataFrame, templates: DataFrame, words: int = 5, width: int = 64, least: float = 0.8) -> DataFrame:
+    """Licenses of which a document holds the text, or any part of about ``1.5 * width`` words.
+
+    ``docs`` has ``doc_id`` and ``text``; ``templates`` has ``license`` and
+    ``text``, a library of bounded size that is sent to every task. Documents
+    are read in windows of ``width`` shingles that overlap by half. A window
+    belongs to a license whose text holds at least ``least`` of its shingles.
+    Where several licenses hold it equally well, it counts for the one that
+    holds most windows of the document, or for all of those if they tie.
+    Null texts and texts of fewer than ``width / 2`` shingles hold no license,
+    and rows that share a ``doc_id`` count as one document. Returns ``doc_id``,
+    ``license``, ``windows`` (how many different ones the document holds) and
+    ``containment`` (of the best one), one row per document and license.
+    """
+    step = width // 2
+    whole = materialize(templates.select("license", _shingles(F.col("text"), words).alias("whole")).where("whole is not null"))
+    # Parts that start at every word: whatever part of a license a window holds, it meets its equal.
+    index = materialize(whole.select("license", F.explode(_windows("whole", width, 1)).alias("part"))
+                        .select("license", F.posexplode(_band_keys(F.col("part.window"), TEXT_BANDS)).alias("band", "key")).distinct())
+    windows = (docs.select("doc_id", _shingles(F.col("text"), words).alias("shingles")).where(F.size("shingles") >= step)
+               .select("doc_id", F.explode(_windows("shingles", width, step)).alias("part"))
+               .select("doc_id", F.col("part.window").alias("window")))
+    met = (windows.select("doc_id", "window", F.posexplode(_band_keys(F.col("window"), TEXT_BANDS)).alias("band", "key"))
+           .join(F.broadcast(index), ["band", "key"]).select("doc_id", "window", "license").distinct())
+    held = F.size(F.array_intersect("window", "whole")) / F.size(F.array_distinct("window"))
+    fitting = (met.join(F.broadcast(whole), "license").select("doc_id", "window", "license", held.alias("containment"))
+               .where(F.col("containment") >= least)
+               .groupBy("doc_id", "window").agg(F.max("containment").alias("containment"),
+                                                F.collect_list(F.struct("containment", "license")).alias("all")))
+    best = F.array_sort(F.transform(F.filter("all", lambda one: one["containment"] == F.col("containment")), lambda one: one["license"]))
+    # From here on a document has one row per set of equally good licenses, however long it is.
+    sets = (fitting.withColumn("equals", best).groupBy("doc_id", "equals")
+            .agg(F.count("*").alias("windows"), F.max("containment").alias("containment")))
+    votes = (sets.select("*", F.explode("equals").alias("license"))
+             .withColumn("votes", F.sum("windows").over(Window.partitionBy("doc_id", "license"))))
+    return (votes.withColumn("most", F.max("votes").over(Window.partitionBy("doc_id", "equals"))).where("votes = most")
+            .groupBy("doc_id", "license").agg(F.sum("windows").alias("windows"), F.max("containment").alias("containment")))

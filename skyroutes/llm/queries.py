@@ -123,6 +123,9 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usual license notices that documents hold."""
+    """Usual license notices that documents hold, and licenses of whose text they hold a part (``notice`` is null)."""
+    docs = _documents(spark, data_dir)
     notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
-    return licenses.find_licenses(_documents(spark, data_dir), notices)
+    texts = licenses.find_license_texts(docs, licenses.whole_texts(spark))
+    return licenses.find_licenses(docs, notices).unionByName(
+        texts.select("doc_id", "license", F.lit(None).cast("string").alias("notice"), "containment"))

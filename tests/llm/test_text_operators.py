@@ -192,6 +192,28 @@ def test_licenses_with_similar_notices_are_told_apart(spark):
     assert [{row.license for row in found if row.doc_id == i} for i in range(len(cases))] == [names for _, names in cases]
 
 
+def test_any_part_of_a_license_text_is_found(spark, none):
+    texts = {row.license: row.text.split() for row in licenses.whole_texts(spark).collect()}
+    rows, wanted = [], {}
+    for i, (name, words) in enumerate(sorted(texts.items())):
+        middle = words[len(words) // 4:-len(words) // 4]
+        rows += [(i, f"{LONG} {' '.join(middle)} {LONG}"), (100 + i, " ".join(w for n, w in enumerate(words) if n % 40))]
+        wanted[i] = wanted[100 + i] = name
+    gpl = " ".join(texts["GPL-2.0-only"])
+    rows += [(200, LONG * 50), (201, None), (202, ""), (203, "the terms and conditions of this License"), (204, gpl), (204, gpl),
+             (205, gpl + " " + " ".join(texts["Apache-2.0"])), (None, gpl)]
+    docs = spark.createDataFrame([(*row, "clash", "clash") for row in rows], "doc_id long, text string, license string, window string")
+    found = {}
+    for row in licenses.find_license_texts(docs, licenses.whole_texts(spark)).collect():
+        assert row.containment >= 0.8 and row.windows > 0
+        found.setdefault(row.doc_id, set()).add(row.license)
+    assert {i: names for i, names in found.items() if i is not None and i < 200 and wanted[i] not in names} == {}
+    assert set(wanted) <= set(found) and found[204] == found[None] == {"GPL-2.0-only"}
+    assert found[205] == {"GPL-2.0-only", "Apache-2.0"} and not {200, 201, 202, 203} & set(found)
+    assert sum(len(names) for i, names in found.items() if i in wanted) <= len(wanted) + 4
+    assert licenses.find_license_texts(none, licenses.whole_texts(spark)).count() == 0
+
+
 def test_quality_follows_the_text_and_empty_texts_follow_their_section(spark):
     good, bad = "Some plain words in a sentence, and more.", "a### b$$$ c%%% d&&& e***"
     rows = [(i, good if i % 4 else bad, "s", "x") for i in range(40)] + [(40, None, None, "x"), (41, "", "s", "x")]
