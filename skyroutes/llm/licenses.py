@@ -182,10 +182,11 @@ def find_license_texts(docs: DataFrame, templates: DataFrame, words: int = 5, wi
     # Parts that start at every word: whatever part of a license a window holds, it meets its equal.
     index = materialize(whole.select("license", F.explode(_windows("whole", width, 1)).alias("part"))
                         .select("license", F.posexplode(_band_keys(F.col("part.window"), TEXT_BANDS)).alias("band", "key")).distinct())
-    windows = (docs.select("doc_id", _shingles(F.col("text"), words).alias("shingles")).where(F.size("shingles") >= step)
-               .select("doc_id", F.explode(_windows("shingles", width, step)).alias("part"))
-               .select("doc_id", F.col("part.window").alias("window")))
-    met = (windows.select("doc_id", "window", F.posexplode(_band_keys(F.col("window"), TEXT_BANDS)).alias("band", "key"))
+    # The plain explode would add a filter that works out all shingles and keys a second time.
+    windows = (docs.select("doc_id", _shingles(F.col("text"), words).alias("shingles"))
+               .select("doc_id", F.explode_outer(_windows("shingles", width, step)).alias("part"))
+               .select("doc_id", F.col("part.window").alias("window")).where(F.size("window") >= step))
+    met = (windows.select("doc_id", "window", F.posexplode_outer(_band_keys(F.col("window"), TEXT_BANDS)).alias("band", "key"))
            .join(F.broadcast(index), ["band", "key"]).select("doc_id", "window", "license").distinct())
     held = F.size(F.array_intersect("window", "whole")) / F.size(F.array_distinct("window"))
     fitting = (met.join(F.broadcast(whole), "license").select("doc_id", "window", "license", held.alias("containment"))
