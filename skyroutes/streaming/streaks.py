@@ -5,14 +5,16 @@ days after the end of their flight day. State is kept per departure airport,
 because a revision may name another destination: the flights of days that are
 still open, and the running streak of each route. When a day closes, its
 flights are added to the streaks in order, and a streak is written once a
-punctual flight has ended it. The state stays small, since an airport handles
-a limited number of flights in eight days.
+punctual flight has ended it. Days close at the end of the micro-batch that
+shows their time is up, so between batches the state holds an airport's
+flights of some eight days, however long the time that a batch covers.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -29,7 +31,7 @@ from skyroutes.streaming.state import state_partitions as partitions_of_state
 #: A flight is late from this many minutes of arrival delay on.
 LATE_MINUTES = 15
 #: How far records may be out of delivery order; also covers the hour that clocks skip in spring.
-DISORDER = "2 hours"
+DISORDER_HOURS = 2
 STREAK_SCHEMA = "src string, dst string, day date, carrier string, flight_num int, flights bigint, max_delay int"
 
 
@@ -38,6 +40,7 @@ def _counting(flights: DataFrame) -> DataFrame:
     deadline = F.date_add("day", ALLOWED_LATENESS_DAYS + 1).cast("timestamp_ntz")
     return (flights.withColumn("day", flight_date()).where(F.col("load_ts") <= deadline)
             .select(F.col("Origin").alias("src"), F.col("load_ts").cast("timestamp").alias("delivered"),
+                    F.unix_millis(F.col("load_ts").cast("timestamp")).alias("at"),
                     F.unix_millis(deadline.cast("timestamp")).alias("closes"),
                     F.to_json(F.array(F.col("day").cast("string"), "UniqueCarrier", F.col("FlightNum").cast("string"))).alias("flight"),
                     F.col("load_ts").cast("string").alias("version"),
@@ -68,19 +71,25 @@ def late_streaks(flights: DataFrame, least: int = 3) -> DataFrame:
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held, streaks = map(json.loads, state.get) if state.exists else ({}, {})
+        now = state.getCurrentWatermarkMs()
         for batch in batches:
+            if len(batch):
+                # The next batch's watermark is at least this, and Spark drops what is older.
+                now = max(now, int(batch["at"].max()) - DISORDER_HOURS * 3_600_000)
             for flight, version, closes, record in zip(batch["flight"], batch["version"], batch["closes"], batch["record"]):
                 if flight not in held or held[flight][0] < version:
                     held[flight] = (version, int(closes), record)
-        now = state.getCurrentWatermarkMs()
-        closed = [flight for flight, (_, closes, _) in held.items() if closes <= now]
-        ended = list(_extend(streaks, [held.pop(flight)[2] for flight in closed]))
+        closed = defaultdict(list)
+        for flight in [flight for flight, (_, closes, _) in held.items() if closes <= now]:
+            _, closes, record = held.pop(flight)
+            closed[closes].append(record)
+        ended = [streak for closes in sorted(closed) for streak in _extend(streaks, closed.pop(closes))]
         state.update((json.dumps(held), json.dumps(streaks)))
         if held:
             state.setTimeoutTimestamp(min(closes for _, closes, _ in held.values()))
         yield _rows(key[0], ended, least)
 
-    return (_counting(flights).withWatermark("delivered", DISORDER).groupBy("src")
+    return (_counting(flights).withWatermark("delivered", f"{DISORDER_HOURS} hours").groupBy("src")
             .applyInPandasWithState(follow, STREAK_SCHEMA, "held string, streaks string", "append", GroupStateTimeout.EventTimeTimeout))
 
 

@@ -1,6 +1,7 @@
 """Late streaks from a stream that is stopped and started again; all flights are made up."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -36,3 +37,11 @@ def test_streaks_do_not_depend_on_batches_or_restarts(spark, tmp_path, files):
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [first]
     streaks = late_streaks_result(spark, out, checkpoint).collect()
     assert sorted(map(tuple, streaks)) == [first, ("XXA", "XXB", dt.date(2006, 1, 5), "AA", 1, 4, 31)]
+
+
+def test_state_holds_only_open_days_after_a_batch_that_covers_weeks(spark, tmp_path):
+    landing, out, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "out", "checkpoint"))
+    _land(spark, [ROWS], SCHEMA, landing, 0, 1_600_000_000)
+    start_late_streaks(_source(spark, landing, SCHEMA), out, checkpoint).awaitTermination()
+    state = spark.read.format("statestore").option("batchId", 0).load(checkpoint).select("value.groupState.*").first()
+    assert [json.loads(flight)[0] for flight in json.loads(state.held)] == ["2006-01-20", "2006-01-25"]
