@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyroutes.llm.rows import row_key
@@ -40,10 +40,8 @@ PATTERNS = {
 DISCLOSURE, SHARE, SURE = 0.8, 0.5, 0.8
 #: Square of the normal quantile of that bound (95 %, one-sided).
 CONFIDENCE = 1.645**2
-#: Fewest common documents that can reach the bound.
+#: Fewest different texts in common that can reach the bound.
 SUPPORT = 3
-#: Where more terms than these go with a value equally well, they stand in copies of one text.
-MOST_TERMS = 8
 #: Tables of up to this many rows are sent to every task instead of dealing out texts and words.
 SENT_ROWS = 500_000
 
@@ -160,31 +158,35 @@ def _lower_bound(hits: Column, trials: Column) -> Column:
 def disclosing_terms(texts: DataFrame, holders: DataFrame) -> DataFrame:
     """Terms that disclose a value: ``term`` and ``remove``.
 
-    ``texts`` has the ``text`` of every document; ``holders`` has ``row``,
-    ``values`` (distinct structs of ``kind`` and ``value``) and ``words`` (distinct) of
-    those with a value. A term and a value belong together as far as they stand
-    in the same documents. Only terms that go with one value among the
-    documents with any are counted in all documents.
+    ``texts`` has the ``text`` of every document; ``holders`` has one row for
+    each different text with a value: its number ``same``, the ``copies`` of
+    it, ``values`` (distinct structs of ``kind`` and ``value``) and ``words``
+    (distinct). A term and a value belong together as far as they stand in the
+    same documents. Copies of a text with both count once in favour, while
+    every document with the term alone counts against. Only terms that go with
+    one value among the documents with any are counted in all documents.
     """
-    values = holders.select("row", F.explode("values").alias("value")).distinct()
+    values = holders.select("same", "copies", F.explode("values").alias("value"))
     # Values that stand in the same documents have the same terms, so one stands for all.
-    alike = values.groupBy("value").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("row")).alias("group"))
-    groups = values.join(alike.where(F.col("holders") >= SUPPORT), "value").select("row", "group", "holders").distinct()
-    near = (groups.join(holders.select("row", "words"), "row").select("group", "holders", F.explode("words").alias("term"))
-            .groupBy("group", "holders", "term").agg(F.count("*").alias("near")).where(F.col("near") >= SUPPORT))
+    alike = values.groupBy("value").agg(F.count("*").alias("different"), F.sum("copies").alias("holders"),
+                                        F.bit_xor(F.xxhash64("same")).alias("group"))
+    groups = values.join(alike.where(F.col("different") >= SUPPORT), "value").select("same", "group", "holders").distinct()
+    near = (groups.join(holders.select("same", "copies", "words"), "same")
+            .select("group", "holders", "copies", F.explode("words").alias("term")).groupBy("group", "holders", "term")
+            .agg(F.count("*").alias("near"), F.sum("copies").alias("met")).where(F.col("near") >= SUPPORT))
+
+    def share(documents: str) -> Column:
+        return _lower_bound(F.col("near"), F.col("near") + F.col(documents) - F.col("met"))
+
     # Most words that met a value are common ones; the documents with any value already tell them.
-    among = holders.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("among"))
-    near = near.join(among, "term").where(_lower_bound(F.col("near"), F.col("among")) >= SHARE).drop("among")
-    near = _sent_if_small(near)
+    among = holders.select("copies", F.explode("words").alias("term")).groupBy("term").agg(F.sum("copies").alias("among"))
+    near = _sent_if_small(near.join(among, "term").where(share("among") >= SHARE).drop("among"))
     words = texts.select(F.explode(_distinct_words("text")).alias("term"))
     frequency = words.join(near.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
     total = texts.agg(F.count("*").alias("total"))
-    share = _lower_bound(F.col("near"), F.col("documents"))
     rate = F.col("holders") / F.col("total")
-    equals = F.count("*").over(Window.partitionBy("group").orderBy(F.desc("near")))
-    return (near.join(frequency, "term").crossJoin(F.broadcast(total)).withColumn("share", share)
+    return (near.join(frequency, "term").crossJoin(F.broadcast(total)).withColumn("share", share("documents"))
             .where((rate < 1) & (F.col("share") >= SHARE) & (F.log2(F.col("share") / rate) >= -DISCLOSURE * F.log2(rate)))
-            .withColumn("equals", equals).where(F.col("equals") <= MOST_TERMS)
             .groupBy("term").agg((F.max("share") >= SURE).alias("remove")))
 
 
@@ -203,9 +205,10 @@ def _personal_data(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``found`` and ``terms`` as in ``find_personal_data``."""
     docs = docs.select("doc_id", "text", row_key().alias("row"))
     words = F.when(F.size("found") > 0, _distinct_words("text"))
-    found = materialize(personal_spans(docs).withColumn("words", words).drop("text"))
+    found = materialize(personal_spans(docs).withColumns({"words": words, "same": F.xxhash64("text")}).drop("text"))
     values = F.array_distinct(F.transform("found", lambda span: F.struct(span["kind"].alias("kind"), span["value"].alias("value"))))
-    holders = found.where("words IS NOT NULL").select("row", "words", values.alias("values")).dropDuplicates(["row"])
+    holders = (found.where("words IS NOT NULL").groupBy("same")
+               .agg(F.count("*").alias("copies"), F.first("words").alias("words"), F.first(values).alias("values")))
     terms = _places(docs, disclosing_terms(docs.select("text"), holders))
     apart = F.filter("terms", lambda term: ~F.exists(
         "found", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"])))

@@ -126,6 +126,14 @@ def test_a_word_that_always_stands_by_an_address_discloses_it(spark):
     assert "Zebulon" not in clean[0].text and "[email]" in clean[0].text and clean[50].text == rows[50][1]
 
 
+def test_every_word_that_discloses_an_address_is_replaced_however_many_there_are(spark):
+    # Twelve made-up names beside a made-up address.
+    names = " ".join(f"Zebulon{chr(97 + i)}" for i in range(12))
+    rows = [(i, f"text{chr(97 + i)} {names} a@b.co") for i in range(6)] + [(i, "number and others") for i in range(6, 90)]
+    clean = privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any("Zebulon" in row.text for row in clean)
+
+
 def test_words_that_met_a_value_by_chance_stay(spark):
     # Made-up sentences with made-up addresses; the second stands in ten copies.
     first = "Yesterday gardeners planted seventeen magnificent rhododendrons behind the village church; write to a@b.co"
