@@ -45,3 +45,11 @@ def test_the_whole_pipeline_packs_what_its_stages_keep(spark, tmp_path):
     assert decode(ids[0][:-1]) == rows[0][1] and decode(ids[51][:-1]) == f" write to [email] and {words['de']}"
     offsets = sorted((row.sequence_id, row.offset, row.length) for row in packed)
     assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(offsets, offsets[1:])) and offsets[0][1] == 0
+
+
+def test_all_of_many_words_that_disclose_an_address_are_replaced(spark):
+    # Twelve made-up names beside a made-up address.
+    names = " ".join(f"Quillon{chr(97 + i)}" for i in range(12))
+    rows = [(i, f"text{chr(97 + i)} {names} a@b.co") for i in range(6)] + [(i, "number and others") for i in range(6, 90)]
+    clean = rows_of(spark, corpus_pipeline.without_personal_data, *rows)
+    assert len(clean) == 90 and not any("Quillon" in text for _, text in clean)
