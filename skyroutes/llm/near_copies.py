@@ -97,10 +97,8 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, digest long, digest2 long, keys array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, least: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
     """The pairs (a, b) whose texts are at least ``least`` similar."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.join(ids, "doc_id", "left_semi"))
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b"))
 
@@ -162,9 +160,8 @@ def _merged(parts: tuple[np.ndarray, np.ndarray, np.ndarray], groups: np.ndarray
         groups[np.isin(groups, joined)] = joined.min()
 
 
-def _links_in_buckets(entries: DataFrame, docs: DataFrame, words: int, least: float) -> DataFrame:
+def _links_in_buckets(entries: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
     """Links (a, b) between the groups of ``entries`` (band, key, doc_id, component) that are similar in a bucket."""
-    texts = docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES))
     dealt, pair = in_blocks(entries.join(texts, "doc_id"), ["band", "key"], "doc_id", blocks)
 
@@ -204,14 +201,17 @@ def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFram
     pairs = materialize(entries.join(hubs, ["band", "key"])
                         .select(F.explode(F.array("smallest", "any_member")).alias("a"), F.col("id").alias("b"))
                         .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected_components(_verified(pairs, docs, words, least))
+    # Whoever shares a bucket is in a pair, so these are all texts that are ever compared.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = materialize(docs.join(paired, "doc_id", "left_semi"))
+    groups = connected_components(_verified(pairs, texts, words, least))
     placed = (entries.join(groups, "id", "left")
               .select("band", "key", F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("component")))
     split = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band", "key"))
     apart = materialize(placed.join(split, ["band", "key"]))
     if not apart.isEmpty():
-        further = connected_components(_links_in_buckets(apart, docs, words, least))
+        further = connected_components(_links_in_buckets(apart, texts, words, least))
         grouped = classes.select(F.col("first_id").alias("id")).join(groups, "id", "left")
         groups = (grouped.select(F.col("id").alias("member"), F.coalesce("component", "id").alias("id"))
                   .join(further, "id", "left").select(F.col("member").alias("id"), F.coalesce("component", "id").alias("component")))

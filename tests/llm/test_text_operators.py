@@ -66,6 +66,21 @@ def test_near_copies_are_the_groups_of_similar_texts(docs, none):
     assert near_copies.near_copies(none).count() == 0
 
 
+def test_only_texts_that_share_a_bucket_are_compared_in_buckets(spark, monkeypatch):
+    given = []
+
+    def links(entries, texts, *options, compare=near_copies._links_in_buckets):
+        given.append((entries.select("doc_id").distinct().count(), texts.count()))
+        return compare(entries, texts, *options)
+
+    monkeypatch.setattr(near_copies, "_links_in_buckets", links)
+    alone = [" ".join(f"{word}of{i}" for word in WORDS) for i in range(50)]
+    texts = [LONG, LONG.replace("w20", "x").replace("w40", "y"), *alone]
+    groups = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert all(row.doc_id == row.component_id for row in groups.collect())
+    assert given == [(2, 2)]
+
+
 def check_repeats(rows, found):
     """Compare the operator's rows with a search of all windows of ``rows``, pairs of id and text in order of id."""
     found = {row.doc_id: row for row in found.collect()}
