@@ -30,13 +30,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 512 << 10) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows holding about ``most_bytes`` of text each, or one longer row."""
+    """``batch`` in runs of rows holding about ``most_bytes`` of text each, or one longer row.
+
+    Arrow keeps freed memory for later. Workers live long and share a machine, so what the work on one run has freed
+    is given back before the next.
+    """
     _, ends = text_bytes(batch.column(column))
     start = 0
     while start < len(batch):
         stop = int(np.searchsorted(ends, ends[start] + most_bytes, side="right")) - 1
         stop = min(max(stop, start + 1), len(batch))
         yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
